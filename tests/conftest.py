@@ -62,6 +62,16 @@ def _norm(v, digits):
     return v
 
 
+def plain(v):
+    """Comparable form: aware datetimes as naive UTC, maps as sorted tuples."""
+    import datetime as _dt
+    if isinstance(v, _dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dict):
+        return tuple(sorted(v.items()))
+    return v
+
+
 def _close(a, b, rel, abs_tol):
     if isinstance(a, float) and isinstance(b, float):
         if math.isnan(a) and math.isnan(b):
@@ -73,14 +83,14 @@ def _close(a, b, rel, abs_tol):
 
 
 def rows_of_spark(df, columns):
-    return [tuple(r[c] for c in columns) for r in df.select(*columns).collect()]
+    return [tuple(plain(r[c]) for c in columns) for r in df.select(*columns).collect()]
 
 
 def rows_of_duck(con, sql, columns):
     rel = con.sql(sql)
     names = rel.columns
     idx = [names.index(c) for c in columns]
-    return [tuple(r[i] for i in idx) for r in rel.fetchall()]
+    return [tuple(plain(r[i]) for i in idx) for r in rel.fetchall()]
 
 
 def assert_rows_match(got, want, rel=1e-9, abs_tol=1e-9):
