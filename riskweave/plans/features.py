@@ -101,10 +101,18 @@ def apply_features(tx: DataFrame, state: FeatureState, keep: list[str] | None =
     of 0/1 entries keyed ``<variable>_<category>``) and any ``keep`` columns
     passed through unchanged.
     """
-    spark = tx.sparkSession
+    return encode_prepared(base_features(tx), state, keep)
+
+
+def encode_prepared(base: DataFrame, state: FeatureState, keep: list[str] | None = None) -> DataFrame:
+    """Impute, scale and encode rows that already carry the raw feature columns.
+
+    Used directly when the inputs do not come from raw transactions (for
+    example scoring requests enriched with stored customer aggregates).
+    """
+    spark = base.sparkSession
     meta = state.meta()
-    keep = [c for c in (keep or []) if c in tx.columns]
-    base = base_features(tx)
+    keep = [c for c in (keep or []) if c in base.columns]
     stats = spark.read.parquet(state.stats_path)
     scaled = TR.standard_scale(base, meta["numeric"], stats)
     if meta["mode"] == "woe":
@@ -173,8 +181,8 @@ def _feature_sql(fit_where: str, apply_where: str, with_target: bool) -> str:
     @NAME@ AS (SELECT r.TransactionId, r.CustomerId, r.FraudResult,
                    CASE WHEN isnan(r.Amount) THEN NULL ELSE r.Amount END AS Amount,
                    CASE WHEN isnan(r.Value) THEN NULL ELSE r.Value END AS Value,
-                   CAST(hour(r.st) AS DOUBLE) AS transaction_hour, CAST(day(r.st) AS DOUBLE) AS transaction_day,
-                   CAST(month(r.st) AS DOUBLE) AS transaction_month, CAST(year(r.st) AS DOUBLE) AS transaction_year,
+                   CAST(hour(timezone('UTC', r.st)) AS DOUBLE) AS transaction_hour, CAST(day(timezone('UTC', r.st)) AS DOUBLE) AS transaction_day,
+                   CAST(month(timezone('UTC', r.st)) AS DOUBLE) AS transaction_month, CAST(year(timezone('UTC', r.st)) AS DOUBLE) AS transaction_year,
                    g.total_amount, g.avg_amount, g.trans_count, g.std_amount,
                    {", ".join(f"coalesce(CAST(r.{c} AS VARCHAR), 'missing') AS {c}" for c in cat)}
                  FROM @NAME@_rows r LEFT JOIN @NAME@_agg g ON r.CustomerId = g.CustomerId)"""

@@ -206,7 +206,8 @@ def monotonic_binning(spark: SparkSession, tables_dir: str) -> DataFrame:
 DUCK_PARSE_TIME = (
     "CASE WHEN regexp_full_match({c}, "
     "'\\d{{4}}-\\d{{2}}-\\d{{2}}[T ]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?(Z|[+-]\\d{{2}}:\\d{{2}})?') "
-    "THEN try_cast(replace(replace({c}, 'T', ' '), 'Z', '+00:00') AS TIMESTAMPTZ) END")
+    "THEN try_cast(replace(replace({c}, 'T', ' '), 'Z', '+00:00') || "
+    "CASE WHEN regexp_matches({c}, '(Z|[+-]\\d{{2}}:\\d{{2}})$') THEN '' ELSE '+00:00' END AS TIMESTAMPTZ) END")
 
 PARSE_START_TIME_SQL = f"""
 SELECT TransactionId, TransactionStartTime,
@@ -217,10 +218,10 @@ FROM transactions
 TRANSACTION_DATETIME_PARTS_SQL = f"""
 WITH t AS (SELECT TransactionId, {DUCK_PARSE_TIME.format(c="TransactionStartTime")} AS start_time
            FROM transactions)
-SELECT TransactionId, start_time, CAST(hour(start_time) AS INTEGER) AS transaction_hour,
-       CAST(day(start_time) AS INTEGER) AS transaction_day,
-       CAST(month(start_time) AS INTEGER) AS transaction_month,
-       CAST(year(start_time) AS INTEGER) AS transaction_year
+SELECT TransactionId, start_time, CAST(hour(timezone('UTC', start_time)) AS INTEGER) AS transaction_hour,
+       CAST(day(timezone('UTC', start_time)) AS INTEGER) AS transaction_day,
+       CAST(month(timezone('UTC', start_time)) AS INTEGER) AS transaction_month,
+       CAST(year(timezone('UTC', start_time)) AS INTEGER) AS transaction_year
 FROM t
 """
 
@@ -397,3 +398,37 @@ SELECT CAST(w.bin AS INTEGER) AS bin, label, count, events, non_events, woe, (es
        sum((es - ns) * woe) OVER () AS total_iv
 FROM w JOIN l USING (bin)
 """
+
+
+def wide_indicator_columns(col: str, vocabulary: list[str]) -> list:
+    """0/1 columns ``<col>_<value>``; a name equal to an earlier one up to case gets a ``__<n>`` suffix.
+
+    Spark resolves column names case-insensitively, so 'MONEY_TRANSFER' and
+    'money_transfer' would otherwise produce clashing columns.
+    """
+    seen: set[str] = set()
+    out = []
+    for i, v in enumerate(vocabulary):
+        name = f"{col}_{v}"
+        if name.lower() in seen:
+            name = f"{name}__{i}"
+        seen.add(name.lower())
+        out.append(F.coalesce((F.col(col) == F.lit(v)).cast("int"), F.lit(0)).alias(name))
+    return out
+
+
+def encoded_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Date parts, customer aggregates, dummy columns for currency and category, label
+    codes for the eight ID columns; written as headered CSV and read back."""
+    from riskweave.plans.features import base_features
+    out = output_dir or job_dir(spark, "exports", "encoded", unique=True)
+    tx = read_transactions(spark, tables_dir)
+    base = base_features(tx).drop("start_time")
+    dummies = []
+    for c in ["CurrencyCode", "ProductCategory"]:
+        dummies += wide_indicator_columns(c, TR.sorted_vocabulary(tx, c)[1:])
+    codes = TR.label_codes(tx, S.ID_COLUMNS)
+    coded = TR.label_encode(base.select("*", *dummies), S.ID_COLUMNS, codes)
+    keep = [c for c in coded.columns if c not in ("CurrencyCode", "ProductCategory")]
+    write_csv(coded.select(*keep), out)
+    return spark.read.options(header="true", inferSchema="true", multiLine="true", escape='"').csv(out)
