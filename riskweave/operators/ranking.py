@@ -88,6 +88,8 @@ def ordered_prefix(df: DataFrame, group_cols: Sequence[str], order_cols: Sequenc
     for every weight column ``w`` a column ``cum_<w>`` holds the sum of ``w``
     over the rows of the group that come before the row (nulls count as 0).
     """
+    from riskweave.session import ship_package
+    ship_package(df.sparkSession)
     group_cols, order_cols, weight_cols = list(group_cols), list(order_cols), list(weight_cols)
     sort_keys = [F.col(c).asc_nulls_first() for c in group_cols + order_cols]
     ordered = df.orderBy(*sort_keys).withColumn("_pid", F.spark_partition_id())

@@ -234,6 +234,8 @@ def monotonic_binning(df: DataFrame, cols: Sequence[str], target: str, max_prebi
     ``applyInPandas``. ``lower`` of the first bin is -inf and ``upper`` of the
     last is +inf; the interior edges are the cut points.
     """
+    from riskweave.session import ship_package
+    ship_package(df.sparkSession)
     probs = [i / max_prebins for i in range(1, max_prebins)]
     pairs = F.array(*[F.struct(F.lit(c).alias("variable"),
                                nan_as_null(F.col(c).cast("double")).alias("x")) for c in cols])
