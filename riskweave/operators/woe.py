@@ -36,13 +36,19 @@ def category_text(c: Column) -> Column:
 
 
 def _shares(counts: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add shares, woe and iv_part to (group..., count, events, non_events) rows."""
-    w = Window.partitionBy(*group)
-    total_e = F.sum("events").over(w)
-    total_n = F.sum("non_events").over(w)
-    es = F.when(total_e > 0, F.col("events") / total_e).otherwise(F.lit(0.0))
-    ns = F.when(total_n > 0, F.col("non_events") / total_n).otherwise(F.lit(0.0))
-    out = counts.select("*", es.alias("event_share"), ns.alias("non_event_share"))
+    """Add shares, woe and iv_part to (group..., count, events, non_events) rows.
+
+    Per-group totals are a separate small aggregate (one row per variable)
+    joined back by broadcast, so a variable with very many categories is not
+    gathered into one task as a window over the variable would.
+    """
+    group = list(group)
+    totals = counts.groupBy(*group).agg(F.sum("events").alias("_te"), F.sum("non_events").alias("_tn"))
+    out = counts.join(F.broadcast(totals), group)
+    es = F.when(F.col("_te") > 0, F.col("events") / F.col("_te")).otherwise(F.lit(0.0))
+    ns = F.when(F.col("_tn") > 0, F.col("non_events") / F.col("_tn")).otherwise(F.lit(0.0))
+    out = out.select(*[c for c in out.columns if c not in ("_te", "_tn")],
+                     es.alias("event_share"), ns.alias("non_event_share"))
     woe = F.when((F.col("events") > 0) & (F.col("non_events") > 0),
                  F.log(F.col("event_share") / F.col("non_event_share"))).otherwise(F.lit(0.0))
     out = out.withColumn("woe", woe)
@@ -146,6 +152,7 @@ def binned_woe(df: DataFrame, col: str, target: str, breaks: Sequence[float]) ->
                                   F.count_if(F.col("_y") == 1).cast("bigint").alias("events"),
                                   F.count_if(F.col("_y") == 0).cast("bigint").alias("non_events")))
     scored = _shares(counts.withColumn("_all", F.lit(1)), ["_all"])
+    # One row per bin: the window spans at most len(breaks) + 2 rows.
     scored = scored.withColumn("total_iv", F.sum("iv_part").over(Window.partitionBy("_all")))
     return (scored.join(F.broadcast(labels), "bin")
             .select("bin", "label", "count", "events", "non_events", "woe", "iv_part", "total_iv"))
