@@ -32,7 +32,7 @@ def model_comparison(spark: SparkSession, tables_dir: str, history_dir: str | No
     rows = M.model_comparison(_scores(spark, tables_dir), RUN_MODEL)
     out = history_dir or job_dir(spark, "history", "model_comparison")
     staged = job_dir(spark, "staging", "model_comparison", unique=True)
-    rows.write.mode("overwrite").parquet(staged)
+    rows.write.parquet(staged)
     result = spark.read.parquet(staged)
     result.write.mode("append").parquet(out)
     return result

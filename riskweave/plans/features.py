@@ -77,19 +77,19 @@ def fit_features(tx: DataFrame, state_root: str, target: str | None = S.FRAUD_TA
     spark = tx.sparkSession
     state = FeatureState(spark, state_root)
     base = base_features(tx)
-    TR.numeric_stats(base, NUMERIC_FEATURES).write.mode("overwrite").parquet(state.stats_path)
+    TR.numeric_stats(base, NUMERIC_FEATURES).write.parquet(state.stats_path)
     if target is not None:
-        W.woe_table(base, CATEGORICAL_FEATURES, target).write.mode("overwrite").parquet(state.woe_path)
+        W.woe_table(base, CATEGORICAL_FEATURES, target).write.parquet(state.woe_path)
         mode = "woe"
     else:
         pairs = F.array(*[F.struct(F.lit(c).alias("variable"), W.category_text(F.col(c)).alias("category"))
                           for c in CATEGORICAL_FEATURES])
         vocab = base.select(F.inline(pairs)).distinct()
-        vocab.write.mode("overwrite").parquet(state.vocabulary_path)
+        vocab.write.parquet(state.vocabulary_path)
         mode = "onehot"
     meta = {"mode": mode, "target": target, "numeric": NUMERIC_FEATURES, "categorical": CATEGORICAL_FEATURES}
     spark.createDataFrame([(json.dumps(meta),)], "json string").coalesce(1) \
-        .write.mode("overwrite").parquet(state.meta_path)
+        .write.parquet(state.meta_path)
     return state
 
 
@@ -134,29 +134,29 @@ def encode_prepared(base: DataFrame, state: FeatureState, keep: list[str] | None
 
 def feature_table_fit(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the stages without a target (one-hot categoricals) and write the feature table."""
-    out = output_dir or job_dir(spark, "features", "fit_onehot")
+    out = output_dir or job_dir(spark, "features", "fit_onehot", unique=True)
     tx = read_transactions(spark, tables_dir)
     state = fit_features(tx, f"{out}/state", target=None)
-    apply_features(tx, state).write.mode("overwrite").parquet(f"{out}/features")
+    apply_features(tx, state).write.parquet(f"{out}/features")
     return spark.read.parquet(f"{out}/features")
 
 
 def feature_table_fit_woe(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit with target FraudResult (WoE categoricals); write features, WoE table, IV and state."""
-    out = output_dir or job_dir(spark, "features", "fit_woe")
+    out = output_dir or job_dir(spark, "features", "fit_woe", unique=True)
     tx = read_transactions(spark, tables_dir)
     state = fit_features(tx, f"{out}/state", target=S.FRAUD_TARGET)
     woe = spark.read.parquet(state.woe_path)
-    woe.write.mode("overwrite").parquet(f"{out}/woe_table")
-    W.information_value(woe, CATEGORICAL_FEATURES).write.mode("overwrite").parquet(f"{out}/iv_summary")
-    apply_features(tx, state, keep=[S.FRAUD_TARGET]).write.mode("overwrite").parquet(f"{out}/features")
+    woe.write.parquet(f"{out}/woe_table")
+    W.information_value(woe, CATEGORICAL_FEATURES).write.parquet(f"{out}/iv_summary")
+    apply_features(tx, state, keep=[S.FRAUD_TARGET]).write.parquet(f"{out}/features")
     return spark.read.parquet(f"{out}/features")
 
 
 def feature_table_apply(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit on transactions before the period end, save, then apply the saved state to the rest."""
     from riskweave.plans.prepare import FIT_PERIOD_END
-    out = output_dir or job_dir(spark, "features", "period_apply")
+    out = output_dir or job_dir(spark, "features", "period_apply", unique=True)
     tx = read_transactions(spark, tables_dir)
     t = parse_iso_utc(S.EVENT_TIME)
     fit_features(tx.where(t < F.lit(FIT_PERIOD_END)), f"{out}/state", target=S.FRAUD_TARGET)

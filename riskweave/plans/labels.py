@@ -41,14 +41,14 @@ def rfm_risk_labels(spark: SparkSession, tables_dir: str, output_dir: str | None
                     k: int = 3, seed: int = 42) -> DataFrame:
     """Label customers and write the customer table, the cluster summary and the
     transactions with is_high_risk; returns the customer table as written."""
-    out = output_dir or job_dir(spark, "labels", "rfm_risk_labels")
+    out = output_dir or job_dir(spark, "labels", "rfm_risk_labels", unique=True)
     tx = read_transactions(spark, tables_dir)
     customers, summary = label_customers(tx, k=k, seed=seed)
-    customers.write.mode("overwrite").parquet(f"{out}/customers")
+    customers.write.parquet(f"{out}/customers")
     stored = spark.read.parquet(f"{out}/customers")
-    R.cluster_summary(stored).write.mode("overwrite").parquet(f"{out}/cluster_summary")
+    R.cluster_summary(stored).write.parquet(f"{out}/cluster_summary")
     R.attach_risk_label(tx, stored).select(*S.TRANSACTION_COLUMNS, "is_high_risk") \
-        .write.mode("overwrite").parquet(f"{out}/transactions_labelled")
+        .write.parquet(f"{out}/transactions_labelled")
     return stored
 
 

@@ -172,20 +172,20 @@ def rank_features_by_iv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def woe_iv_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the WoE table and the IV summary; return the IV summary."""
-    out = output_dir or job_dir(spark, "reports", "woe_iv")
+    out = output_dir or job_dir(spark, "reports", "woe_iv", unique=True)
     woe = W.woe_table(read_transactions(spark, tables_dir), S.WOE_VARIABLES, S.FRAUD_TARGET)
-    woe.write.mode("overwrite").parquet(f"{out}/woe_table")
+    woe.write.parquet(f"{out}/woe_table")
     stored = spark.read.parquet(f"{out}/woe_table")
-    W.information_value(stored, S.WOE_VARIABLES).write.mode("overwrite").parquet(f"{out}/iv_summary")
+    W.information_value(stored, S.WOE_VARIABLES).write.parquet(f"{out}/iv_summary")
     return spark.read.parquet(f"{out}/iv_summary")
 
 
 def woe_encode(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Fit woe on the fit period, save it, and encode every row with the saved table."""
-    out = state_dir or job_dir(spark, "state", "woe_encode")
+    out = state_dir or job_dir(spark, "state", "woe_encode", unique=True)
     tx = with_start_time(read_transactions(spark, tables_dir))
     W.woe_table(tx.where(fit_period_filter()), S.WOE_VARIABLES, S.FRAUD_TARGET) \
-        .write.mode("overwrite").parquet(f"{out}/woe_table")
+        .write.parquet(f"{out}/woe_table")
     fitted = spark.read.parquet(f"{out}/woe_table")
     return W.woe_encode(tx, S.WOE_VARIABLES, fitted).select(S.ROW_KEY, *S.WOE_VARIABLES)
 

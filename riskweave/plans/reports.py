@@ -19,8 +19,8 @@ from riskweave.sources.tables import read_transactions
 def profile_transactions(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile every column of the export and write the profile as a report table."""
     report = P.profile_table(read_transactions(spark, tables_dir))
-    out = output_dir or job_dir(spark, "reports", "profile_transactions")
-    report.write.mode("overwrite").parquet(out)
+    out = output_dir or job_dir(spark, "reports", "profile_transactions", unique=True)
+    report.write.parquet(out)
     return spark.read.parquet(out)
 
 

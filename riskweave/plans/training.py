@@ -69,9 +69,9 @@ def training_table(tx: DataFrame, state_root: str, k: int = 3, seed: int = SEED)
 
 def build_training_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write and return the training table (features plus RFM columns and risk label)."""
-    out = output_dir or job_dir(spark, "training", "table", dataset_tag(tables_dir))
+    out = output_dir or job_dir(spark, "training", "table", dataset_tag(tables_dir), unique=True)
     table, _ = training_table(read_transactions(spark, tables_dir), f"{out}/feature_state")
-    table.write.mode("overwrite").parquet(f"{out}/table")
+    table.write.parquet(f"{out}/table")
     return spark.read.parquet(f"{out}/table")
 
 
@@ -96,14 +96,14 @@ def _fraud_split(spark: SparkSession, tables_dir: str, state_root: str):
 def save_model(spark: SparkSession, model: PipelineModel, state: FE.FeatureState, root: str,
                info: dict | None = None) -> str:
     """Write the fitted pipeline and a copy of its feature state below ``root``."""
-    model.write().overwrite().save(f"{root}/model")
+    model.write().save(f"{root}/model")
     for name in ("numeric_stats", "woe_table", "vocabulary", "meta"):
         src = f"{state.root}/{name}"
         from riskweave.sources import fs
         if fs.exists(spark, src):
-            spark.read.parquet(src).write.mode("overwrite").parquet(f"{root}/features/{name}")
+            spark.read.parquet(src).write.parquet(f"{root}/features/{name}")
     spark.createDataFrame([(json.dumps(info or {}),)], "json string").coalesce(1) \
-        .write.mode("overwrite").parquet(f"{root}/info")
+        .write.parquet(f"{root}/info")
     return root
 
 
@@ -115,7 +115,7 @@ def _train_single(spark: SparkSession, tables_dir: str, model_name: str, params:
     save_model(spark, model, state, f"{out}/saved", {"model_name": model_name, "params": params})
     scored = MD.score(model, test)
     scored.select(S.ROW_KEY, S.FRAUD_TARGET, "probability", "prediction") \
-        .write.mode("overwrite").parquet(f"{out}/holdout")
+        .write.parquet(f"{out}/holdout")
     return spark.read.parquet(f"{out}/holdout")
 
 
@@ -161,7 +161,7 @@ def grid_search_cv(spark: SparkSession, tables_dir: str, grids: dict | None = No
         if r["is_best"]:
             model = MD.fit_model(full, MODEL_INPUTS, S.FRAUD_TARGET, r["model_name"], r["_params"], SEED)
             save_model(spark, model, state, f"{out}/best/{r['model_name']}", {"params": r["params"]})
-    _results_frame(spark, results).write.mode("overwrite").parquet(f"{out}/results")
+    _results_frame(spark, results).write.parquet(f"{out}/results")
     return spark.read.parquet(f"{out}/results")
 
 
@@ -196,14 +196,14 @@ def compare_models(spark: SparkSession, table: DataFrame, state: FE.FeatureState
     probs = holdouts[0]
     for h in holdouts[1:]:
         probs = probs.unionByName(h)
-    probs.write.mode("overwrite").parquet(f"{out}/holdout_probabilities")
+    probs.write.parquet(f"{out}/holdout_probabilities")
     probs = spark.read.parquet(f"{out}/holdout_probabilities")
     metrics = M.model_comparison(probs, ["run_id", "model_name"])
     params = spark.createDataFrame([(n, p) for n, (_, p) in saved.items()],
                                    "model_name string, best_params map<string,string>")
     comparison = metrics.join(params, "model_name").select(
         "model_name", "best_params", "accuracy", "precision", "recall", "f1", "roc_auc")
-    comparison.write.mode("overwrite").parquet(f"{out}/comparison")
+    comparison.write.parquet(f"{out}/comparison")
     comparison = spark.read.parquet(f"{out}/comparison")
     comparison.select(F.lit(run_id).alias("run_id"), F.lit(SEED).alias("seed"), "*") \
         .write.mode("append").parquet(history_dir)
@@ -264,7 +264,7 @@ def score_transactions_batch(spark: SparkSession, tables_dir: str, store: ModelS
     store = ensure_model(spark, tables_dir, store)
     model, state = load_model(store, MD.BOOSTING, store.versions(MD.BOOSTING)[-1])
     out = output_dir or job_dir(spark, "scores", "batch", unique=True)
-    score_rows(read_transactions(spark, tables_dir), model, state).write.mode("overwrite").parquet(out)
+    score_rows(read_transactions(spark, tables_dir), model, state).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -296,5 +296,5 @@ def risk_model_end_to_end(spark: SparkSession, tables_dir: str, grids: dict | No
     model, state = load_model(store, name, version)
     scored = score_rows(read_transactions(spark, tables_dir), model, state)
     scored.withColumn("model_name", F.lit(name)).withColumn("model_version", F.lit(version)) \
-        .write.mode("overwrite").parquet(f"{out}/scores")
+        .write.parquet(f"{out}/scores")
     return spark.read.parquet(f"{out}/scores")
