@@ -13,10 +13,10 @@ from tests.conftest import assert_rows_match, rows_of_duck, rows_of_spark
 
 SCHEMA = "CustomerId string, Amount double, TransactionStartTime string"
 
-# Reference test inputs (invented customers and amounts).
-FIXTURE_A = [("C1", 1000.0, "2018-11-15T02:18:49Z"), ("C1", -200.0, "2018-11-15T02:19:08Z"),
+# Two small worked inputs (invented customers and amounts): a netted negative amount and a dormant customer.
+NETTED_AMOUNTS = [("C1", 1000.0, "2018-11-15T02:18:49Z"), ("C1", -200.0, "2018-11-15T02:19:08Z"),
              ("C2", 500.0, "2018-11-15T02:44:21Z")]
-FIXTURE_B = [("C1", 1000.0, "2018-11-15T02:18:49Z"), ("C1", 200.0, "2018-11-16T02:19:08Z"),
+DORMANT_CUSTOMER = [("C1", 1000.0, "2018-11-15T02:18:49Z"), ("C1", 200.0, "2018-11-16T02:19:08Z"),
              ("C2", 50.0, "2018-11-14T02:44:21Z"), ("C3", 5000.0, "2018-11-17T03:32:55Z")]
 
 
@@ -27,8 +27,8 @@ def test_rfm_metrics_match_reference_sql(spark, dataset):
     assert_rows_match(got, rows_of_duck(con, L.RFM_METRICS_SQL, cols), rel=1e-9)
 
 
-def test_fixture_a_metrics_and_tie_rule(spark):
-    df = spark.createDataFrame(FIXTURE_A, SCHEMA)
+def test_netted_amounts_and_recency_tie(spark):
+    df = spark.createDataFrame(NETTED_AMOUNTS, SCHEMA)
     got = {r["CustomerId"]: r for r in R.rfm_metrics(df).collect()}
     assert (got["C1"]["Recency"], got["C1"]["Frequency"]) == (1, 2)
     assert (got["C2"]["Recency"], got["C2"]["Frequency"]) == (1, 1)
@@ -39,8 +39,8 @@ def test_fixture_a_metrics_and_tie_rule(spark):
     assert flags == {"C1": 0, "C2": 1}
 
 
-def test_fixture_b_flags_the_dormant_customer_only(spark):
-    df = spark.createDataFrame(FIXTURE_B, SCHEMA)
+def test_only_the_dormant_customer_is_flagged(spark):
+    df = spark.createDataFrame(DORMANT_CUSTOMER, SCHEMA)
     rfm = {r["CustomerId"]: r for r in R.rfm_metrics(df).collect()}
     assert {k: (v["Recency"], v["Frequency"]) for k, v in rfm.items()} == {"C1": (2, 2), "C2": (4, 1), "C3": (1, 1)}
     assert math.isclose(rfm["C2"]["Monetary"], 3.931826, abs_tol=1e-5)
