@@ -267,9 +267,16 @@ def distinct_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
         "column_name", F.coalesce(F.col("distinct_count"), F.lit(0)).cast("bigint").alias("distinct_count"))
 
 
-def approx_distinct_counts(df: DataFrame, cols: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts per column from one pass (relative sd ``rsd``)."""
-    agg = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"_d_{i}") for i, c in enumerate(cols)])
+def approx_distinct_counts(df: DataFrame, cols: Sequence[str], lg_k: int = 14) -> DataFrame:
+    """HyperLogLog distinct counts per column from one pass.
+
+    DataSketches HLL sketches with 2^lg_k buckets (relative standard error
+    about 1.04 / sqrt(2^lg_k), 0.8% for lg_k = 14); each is a compact object
+    buffer merged across partitions, so memory per column is fixed whatever
+    the data size.
+    """
+    agg = df.agg(*[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k)).alias(f"_d_{i}")
+                   for i, c in enumerate(cols)])
     rows = [{"column_name": F.lit(c), "distinct_count": F.col(f"_d_{i}").cast("bigint")}
             for i, c in enumerate(cols)]
     return _unpivot_one_row(agg, rows, list(rows[0]))
