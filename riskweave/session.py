@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import io
 import os
-import tempfile
 import uuid
 import zipfile
 
@@ -32,7 +32,8 @@ def build_session(master: str = "local[*]", app_name: str = "riskweave",
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    ship_package(spark)
+    if spark.conf.get(CHECKPOINT_CONF, None):
+        ship_package(spark)
     return spark
 
 
@@ -43,22 +44,26 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the executors' Python workers.
 
     Pandas UDFs defined here refer to module functions, which workers import
-    by name. The package is zipped once per application and added with
-    ``addPyFile``, which is how Spark distributes Python code to executors.
+    by name. The package is zipped in memory once per application, written to
+    the shared folder and added with ``addPyFile``, which is how Spark
+    distributes Python code to executors.
     """
+    from riskweave.sources import fs
+
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="riskweave-pkg-")
-    archive = os.path.join(staging, "riskweave.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, dirs, files in os.walk(package_dir):
             dirs[:] = [d for d in dirs if d != "__pycache__"]
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    archive = f"{job_dir(spark, 'packages', unique=True)}/riskweave.zip"
+    fs.write_bytes(spark, archive, buffer.getvalue())
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
 

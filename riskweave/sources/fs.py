@@ -40,6 +40,16 @@ def touch(spark: SparkSession, path: str, text: str = "") -> None:
         stream.close()
 
 
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Create a new file holding ``data`` (fails if it exists)."""
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.create(hpath, False)
+    try:
+        stream.write(bytearray(data))
+    finally:
+        stream.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, hpath = _fs_and_path(spark, path)
     stream = fs.open(hpath)
