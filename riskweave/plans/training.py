@@ -15,6 +15,7 @@ import uuid
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from riskweave import schema as S
 from riskweave.operators import metrics as M
@@ -111,7 +112,12 @@ def _train_single(spark: SparkSession, tables_dir: str, model_name: str, params:
                   output_dir: str | None) -> DataFrame:
     out = output_dir or job_dir(spark, "training", model_name, unique=True)
     train, test, state = _fraud_split(spark, tables_dir, f"{out}/feature_state")
-    model = MD.fit_model(MD.right_size(train), MODEL_INPUTS, S.FRAUD_TARGET, model_name, params, SEED)
+    # Materialise the features once; a tree fit reads its input many times.
+    data = MD.right_size(train.checkpoint(eager=True)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = MD.fit_model(data, MODEL_INPUTS, S.FRAUD_TARGET, model_name, params, SEED)
+    finally:
+        data.unpersist()
     save_model(spark, model, state, f"{out}/saved", {"model_name": model_name, "params": params})
     scored = MD.score(model, test)
     scored.select(S.ROW_KEY, S.FRAUD_TARGET, "probability", "prediction") \
@@ -156,7 +162,7 @@ def grid_search_cv(spark: SparkSession, tables_dir: str, grids: dict | None = No
     results = MD.grid_search(folded, MODEL_INPUTS, S.FRAUD_TARGET, grids, SEED,
                              oversample=_oversampler(S.ROW_KEY, S.FRAUD_TARGET, MODEL_INPUTS, SEED),
                              parallelism=parallelism, folds=FOLDS)
-    full = MD.right_size(_oversampler(S.ROW_KEY, S.FRAUD_TARGET, MODEL_INPUTS, SEED)(train))
+    full = MD.right_size(_oversampler(S.ROW_KEY, S.FRAUD_TARGET, MODEL_INPUTS, SEED)(train)).checkpoint(eager=True)
     for r in results:
         if r["is_best"]:
             model = MD.fit_model(full, MODEL_INPUTS, S.FRAUD_TARGET, r["model_name"], r["_params"], SEED)
