@@ -47,6 +47,14 @@ def dataset_tag(tables_dir: str) -> str:
     return hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
+def progress_dir(spark: SparkSession, tables_dir: str, label: str, grids: dict) -> str:
+    """Where a grid search over these tables records finished scores (see ``grid_search``)."""
+    from riskweave import __version__
+    key = json.dumps({"tables": tables_dir.rstrip("/"), "label": label, "seed": SEED, "grids": grids,
+                      "version": __version__}, sort_keys=True)
+    return job_dir(spark, "training", "grid_progress", hashlib.sha1(key.encode("utf-8")).hexdigest()[:16])
+
+
 def default_store(spark: SparkSession, tables_dir: str, flavour: str = "tuned") -> ModelStore:
     return ModelStore(spark, job_dir(spark, "models", f"{dataset_tag(tables_dir)}-{flavour}"))
 
@@ -161,7 +169,8 @@ def grid_search_cv(spark: SparkSession, tables_dir: str, grids: dict | None = No
     folded = SM.assign_folds(train, S.ROW_KEY, S.FRAUD_TARGET, FOLDS, SEED).checkpoint(eager=True)
     results = MD.grid_search(folded, MODEL_INPUTS, S.FRAUD_TARGET, grids, SEED,
                              oversample=_oversampler(S.ROW_KEY, S.FRAUD_TARGET, MODEL_INPUTS, SEED),
-                             parallelism=parallelism, folds=FOLDS)
+                             parallelism=parallelism, folds=FOLDS,
+                             progress_dir=progress_dir(spark, tables_dir, S.FRAUD_TARGET, grids))
     full = MD.right_size(_oversampler(S.ROW_KEY, S.FRAUD_TARGET, MODEL_INPUTS, SEED)(train)).checkpoint(eager=True)
     for r in results:
         if r["is_best"]:
@@ -173,7 +182,7 @@ def grid_search_cv(spark: SparkSession, tables_dir: str, grids: dict | None = No
 
 def compare_models(spark: SparkSession, table: DataFrame, state: FE.FeatureState, out: str,
                    store: ModelStore, grids: dict, run_id: str, history_dir: str,
-                   parallelism: int = 8) -> DataFrame:
+                   parallelism: int = 8, progress: str | None = None) -> DataFrame:
     """Tune, refit and compare both models on the risk label; save, register, log.
 
     Returns one row per model: best parameters and hold-out metrics.
@@ -185,7 +194,7 @@ def compare_models(spark: SparkSession, table: DataFrame, state: FE.FeatureState
     folded = SM.assign_folds(train, S.ROW_KEY, RISK_LABEL, FOLDS, SEED).checkpoint(eager=True)
     oversample = _oversampler(S.ROW_KEY, RISK_LABEL, MODEL_INPUTS, SEED)
     results = MD.grid_search(folded, MODEL_INPUTS, RISK_LABEL, grids, SEED, oversample=oversample,
-                             parallelism=parallelism, folds=FOLDS)
+                             parallelism=parallelism, folds=FOLDS, progress_dir=progress)
     full = MD.right_size(oversample(train)).checkpoint(eager=True)
     holdouts, saved = [], {}
     for r in [r for r in results if r["is_best"]]:
@@ -234,7 +243,8 @@ def train_compare_models(spark: SparkSession, tables_dir: str, grids: dict | Non
     table, state = training_table(read_transactions(spark, tables_dir), f"{out}/feature_state")
     table = table.checkpoint(eager=True)
     return compare_models(spark, table, state, out, store, grids, run_id,
-                          history_dir=f"{store.root}/_history", parallelism=parallelism)
+                          history_dir=f"{store.root}/_history", parallelism=parallelism,
+                          progress=progress_dir(spark, tables_dir, RISK_LABEL, grids))
 
 
 # ---------------------------------------------------------------------------

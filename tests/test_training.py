@@ -80,3 +80,14 @@ def test_grid_search_marks_one_best_per_model(spark, workdir):
     for name in (MD.FOREST, MD.BOOSTING):
         assert sum(r["is_best"] for r in res if r["model_name"] == name) == 1
     assert all(0.0 <= r["mean_f1"] <= 1.0 for r in res)
+
+
+def test_grid_search_resumes_from_recorded_scores(spark, workdir):
+    grids = {MD.FOREST: {"n_estimators": [15], "max_depth": [2]}}
+    out_a, out_b = os.path.join(workdir, "resume-a"), os.path.join(workdir, "resume-b")
+    a = T.grid_search_cv(spark, SMALL, grids=grids, output_dir=out_a).collect()
+    progress = T.progress_dir(spark, SMALL, "FraudResult", grids)
+    recorded = os.listdir(os.path.join(progress, MD.FOREST))
+    assert len([n for n in recorded if not n.startswith(".")]) == 5
+    b = T.grid_search_cv(spark, SMALL, grids=grids, output_dir=out_b).collect()
+    assert [r["mean_f1"] for r in a] == [r["mean_f1"] for r in b]
