@@ -2,12 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm import overlap, passages, quality, ring, simhash
+from riskweave.llm import (html_text, overlap, passages, personal_data, pieces, quality, ring, simhash, toxicity,
+                           warc)
+from riskweave.session import job_dir
 from riskweave.sources.tables import read_table
 
+TOXIC_FROM = 0.3  # scores from here on count as toxic
+LABELLED_TEXTS = 4000  # the toxicity network learns from at most this many texts
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Web pages written to archives, equal ones once, and the records read back from them."""
+    path = job_dir(spark, "corpus", "archives", unique=True)
+    warc.write_archives(read_table(spark, tables_dir, "pages"), path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type",
+                                                  "refers_to", "url")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of every document, with the next best segmentations."""
+    return pieces.encode_texts(read_table(spark, tables_dir, "documents"), pieces.read_model(spark))
+
+
+def held_out(id_col: str = "doc_id") -> Column:
+    """The quarter of documents, by a checksum of the id, whose labels no model may learn."""
+    return F.pmod(F.crc32(F.col(id_col).cast("string")), F.lit(4)) == 2
+
+
+def toxicity_network(spark: SparkSession, tables_dir: str) -> toxicity.Network:
+    """The network fitted on the labelled documents that are not held out."""
+    return toxicity.train(*toxicity.labelled_sample(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels").where(~held_out()),
+        "doc_id", "text", "toxic", LABELLED_TEXTS))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document."""
+    scored = toxicity.score_texts(read_table(spark, tables_dir, "documents"), toxicity_network(spark, tables_dir))
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
+                         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near copies it belongs to."""
@@ -44,3 +81,23 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without the passages of 35 words or more that the corpus holds more than once."""
     cut = passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"), window_words=35)
     return cut.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The visible text of every web page, laid out by lines, lists and table columns."""
+    return html_text.page_texts(read_table(spark, tables_dir, "pages"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the counts of each kind of personal data and all places where it stands."""
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
+    base = F.filter("spans", lambda s: s["base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *[count(k) for k in personal_data.KINDS],
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
