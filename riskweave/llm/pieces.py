@@ -7,13 +7,15 @@ search that runs backward from the end, so segmentations come out best first
 and nothing is explored in vain.
 
 No piece holds a space after another character, so a text's lattice is a chain of
-small ones, one per word. Words are solved once and remembered; the N best
-segmentations of a text differ from the best one only in the N - 1 words that
-lose least by another segmentation.
+small ones, one per word. Each distinct word of a batch is solved once, thousands
+at a time. The N best segmentations of a text differ from the best one only in
+the N - 1 words that lose least by another segmentation, and the A* search runs
+on these.
 """
 
 from __future__ import annotations
 
+import functools
 import heapq
 import itertools
 import math
@@ -29,8 +31,9 @@ from pyspark.sql import functions as F
 from riskweave.llm.common import slices
 from riskweave.session import ship_package
 
+MIX = 0x9E3779B97F4A7C15
 SPACE = "▁"  # stands for a space in the model's pieces
-WORDS_KEPT = 400_000  # solved words that a task remembers
+LONGEST = 32  # longer words, and those with unknown characters, are solved one at a time
 UNKNOWN_PENALTY = 10.0
 
 
@@ -50,17 +53,17 @@ class PieceModel:
         plain = [i for i in range(size) if not (sp.is_control(i) or sp.is_unknown(i) or sp.is_byte(i) or sp.is_unused(i))]
         ranked = all(raw[i] == int(raw[i]) for i in plain)
         total = math.log(sum(1 / (2 - raw[i]) for i in plain)) if ranked else 0.0
-        self.bytes_of: list[bytes] = [b""] * size
+        spelled = [b""] * size
         self.byte_ids: dict[int, int] = {}
         self.table: dict[str, tuple[int, float] | None] = {}  # None: only the beginning of a piece
         crossing, letters = False, set()
         for i in range(size):
             if sp.is_byte(i):
                 value = int(sp.id_to_piece(i)[3:-1], 16)
-                self.bytes_of[i], self.byte_ids[value] = bytes([value]), i
+                spelled[i], self.byte_ids[value] = bytes([value]), i
         for i in plain:
             piece = sp.id_to_piece(i).replace(SPACE, " ")
-            self.bytes_of[i] = piece.encode()
+            spelled[i] = piece.encode()
             self.table[piece] = (i, -math.log(2 - raw[i]) - total if ranked else raw[i])
             crossing |= " " in piece.lstrip(" ")
             letters.update(piece)
@@ -69,7 +72,23 @@ class PieceModel:
         self.unknown = min(p[1] for p in self.table.values() if p) - UNKNOWN_PENALTY
         alone = "" if "\n" in letters else "\n"
         self.words = re.compile(r"(?s).+" if crossing else rf" *[^ {alone}]+| +" + "|\n" * bool(alone)).findall
-        self.solved, self.older = _Solved(self), {}
+        self.spelled = np.frombuffer(b"".join(spelled), np.uint8)
+        self.spelled_sizes = np.fromiter(map(len, spelled), np.int64, size)
+        self.spelled_starts = np.cumsum(self.spelled_sizes) - self.spelled_sizes
+        keys = np.array([self._hash(k) for k in self.table], np.uint64)
+        order = np.argsort(keys)
+        held = list(self.table.values())
+        self.keys = np.append(keys[order], np.uint64(0xFFFFFFFFFFFFFFFF))
+        self.key_ids = np.array([held[i][0] if held[i] else -1 for i in order] + [-1])
+        self.key_scores = np.array([held[i][1] if held[i] else 0.0 for i in order] + [0.0])
+        self.n_best_of = functools.lru_cache(20_000)(self.n_best)
+
+    @staticmethod
+    def _hash(piece: str) -> int:
+        h = 0
+        for c in piece:
+            h = ((h ^ ord(c)) * MIX + 1) % (1 << 64)
+        return h
 
     def _lattice(self, word: str) -> tuple[list[float], list[list[tuple[int, float, tuple[int, ...]]]]]:
         """Best score up to each position, and the edges (start, score, ids) that end there."""
@@ -116,6 +135,79 @@ class PieceModel:
         packed = np.array([x for piece in reversed(ids) for x in piece], np.int32).tobytes()
         return packed, best[n], max(0.0, best[n] - second)
 
+    def solve_many(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """As :meth:`solve`, for all words: their ids in one array, how many each has, scores and losses."""
+        size, n = np.fromiter(map(len, words), np.int64, len(words)), len(words)
+        short = np.flatnonzero(size <= LONGEST)
+        ids, counts, scores, losses = self._solve_short([words[i] for i in short.tolist()], size[short])
+        odd = np.ones(n, bool)
+        odd[short[counts > 0]] = False
+        if not odd.any():
+            return ids, counts, scores, losses
+        all_counts, all_scores, all_losses = np.zeros(n, np.int64), np.zeros(n), np.zeros(n)
+        all_counts[short], all_scores[short], all_losses[short] = counts, scores, losses
+        pieces = {}
+        for i in np.flatnonzero(odd).tolist():
+            packed, all_scores[i], all_losses[i] = self.solve(words[i])
+            pieces[i] = np.frombuffer(packed, np.int32)
+            all_counts[i] = len(pieces[i])
+        out, starts = np.empty(int(all_counts.sum()), np.int32), np.cumsum(all_counts) - all_counts
+        out[np.repeat(~odd, all_counts)] = ids
+        for i, piece in pieces.items():
+            out[starts[i]:starts[i] + len(piece)] = piece
+        return out, all_counts, all_scores, all_losses
+
+    def _solve_short(self, words: list[str], size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Viterbi over many words at once, position by position; words with unknown characters get no ids."""
+        n, longest = len(words), int(size.max(initial=0))
+        chars = np.array(words, f"<U{LONGEST}").view(np.uint32).reshape(n, LONGEST).astype(np.uint64)
+        best = np.full((n, longest + 1), -np.inf)
+        best[:, 0] = 0
+        came, piece_of = np.zeros((n, longest + 1), np.int8), np.zeros((n, longest + 1), np.int32)
+        edges, known = [], np.ones(n, bool)
+        for i in range(longest):
+            live = np.flatnonzero(size > i)
+            known_here = np.zeros(n, bool)
+            h = np.zeros(len(live), np.uint64)
+            for j in range(i + 1, longest + 1):
+                if j > i + 1:
+                    inside = size[live] >= j
+                    live, h = live[inside], h[inside]
+                h = (h ^ chars[live, j - 1]) * np.uint64(MIX) + np.uint64(1)
+                at = np.searchsorted(self.keys, h)
+                found = self.keys[at] == h
+                live, h, at = live[found], h[found], at[found]
+                if not len(live):
+                    break
+                whole = self.key_ids[at] >= 0
+                rows, at = live[whole], at[whole]
+                if j == i + 1:
+                    known_here[rows] = True
+                score = self.key_scores[at]
+                total = best[rows, i] + score
+                edges.append((i, j, rows, score))
+                better = total > best[rows, j]
+                rows = rows[better]
+                best[rows, j], came[rows, j], piece_of[rows, j] = total[better], j - i, self.key_ids[at[better]]
+            known &= known_here | (size <= i)
+        ids, taken = np.full((n, longest + 1), -1, np.int32), np.zeros((n, longest + 1), np.int8)
+        rows = np.flatnonzero(known & (size > 0))
+        at = size[rows]
+        while len(rows):
+            step = came[rows, at]
+            start = at - step
+            ids[rows, start], taken[rows, start] = piece_of[rows, at], step
+            rows, at = rows[start > 0], start[start > 0]
+        rest, second = np.full((n, longest + 1), -np.inf), np.full(n, -np.inf)
+        rest[np.arange(n), size] = 0
+        for i, j, rows, score in reversed(edges):
+            through = score + rest[rows, j]
+            rest[rows, i] = np.maximum(rest[rows, i], through)
+            second[rows] = np.maximum(second[rows], np.where(taken[rows, i] == j - i, -np.inf, best[rows, i] + through))
+        score = best[np.arange(n), size]
+        with np.errstate(invalid="ignore"):
+            return ids[ids >= 0], (ids >= 0).sum(axis=1), score, np.maximum(0.0, score - second)
+
     def n_best(self, word: str, n: int) -> list[tuple[float, list[int]]]:
         """The n best segmentations (score, ids), best first, by backward A* search."""
         best, ends = self._lattice(word)
@@ -134,54 +226,55 @@ class PieceModel:
                 heapq.heappush(heap, (-(best[i] + score + done), next(order), i, done + score, (piece, path)))
         return out
 
-    def encode(self, text: str, n: int = 1) -> tuple[bytes, float, list[dict]]:
-        """The best ids (packed 32-bit integers), their score, and the n - 1 next best segmentations.
+    def encode(self, texts: list[str], n: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[list[dict]]]:
+        """The best ids of all texts in one array, how many each has, scores, and the n - 1 next best segmentations.
 
         Each of those is given by its loss against the best and by its edits:
         from piece ``at`` on, ``drop`` pieces give way to ``ids``.
         """
-        words = self.words(" " + text) if text else []
-        found = list(map(self.solved.__getitem__, words))
-        packed = b"".join([f[0] for f in found])
-        score = math.fsum(f[1] for f in found)
-        if n < 2 or not words:
-            return packed, score, []
-        loss = np.fromiter((f[2] for f in found), float, len(found))
-        places = np.argsort(loss, kind="stable")[:n - 1].tolist()
+        number: dict[str, int] = {}
+        words = [[number.setdefault(w, len(number)) for w in self.words(" " + t)] if t else [] for t in texts]
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        at = np.fromiter(itertools.chain.from_iterable(words), np.int64, int(sizes.sum()))
+        distinct = list(number)
+        solved = [self.solve_many(distinct[i:i + 20_000]) for i in range(0, max(1, len(distinct)), 20_000)]
+        flat, counts, scores, losses = (np.concatenate(x) for x in zip(*solved))
+        each = counts[at]
+        ends = np.cumsum(each)
+        ids = flat[np.repeat((np.cumsum(counts) - counts)[at] - ends + each, each) + np.arange(int(each.sum()))]
+        text_of = np.repeat(np.arange(len(texts)), sizes)
+        pieces = np.bincount(text_of, each, len(texts)).astype(np.int64)
+        total = np.bincount(text_of, scores[at], len(texts))
+        others, first = [], 0
+        for i, many in enumerate(sizes.tolist() if n > 1 else []):
+            own = at[first:first + many]
+            others.append(self._alternatives(own, distinct, counts, losses[own], n) if many else [])
+            first += many
+        return ids, pieces, total, others or [[] for _ in texts]
+
+    def _alternatives(self, own: np.ndarray, words: list[str], counts: np.ndarray, loss: np.ndarray, n: int) -> list[dict]:
+        """The n - 1 next best segmentations of one text, given as numbers of its words."""
+        some = np.arange(len(loss))
+        if len(loss) > n:
+            some = np.flatnonzero(loss <= np.partition(loss, n - 2)[n - 2])
+        places = some[np.argsort(loss[some], kind="stable")][:n - 1].tolist()
         paths: list[tuple[float, tuple]] = [(0.0, ())]
         for place in places:
-            if not math.isfinite(found[place][2]):
+            if not math.isfinite(loss[place]):
                 break
-            (top, _), *others = self.n_best(words[place], n)
+            (top, _), *others = self.n_best_of(words[own[place]], n)
             paths = heapq.nsmallest(n, [*paths, *((lost + top - s, (*edits, (place, ids)))
                                                  for lost, edits in paths for s, ids in others)], key=lambda p: p[0])
-        starts = np.cumsum([0, *(len(f[0]) // 4 for f in found)])
-        return packed, score, [
-            {"loss": lost, "edits": [{"at": int(starts[p]), "drop": len(found[p][0]) // 4, "ids": ids}
-                                     for p, ids in sorted(edits)]} for lost, edits in paths[1:]]
-
-    def decode(self, ids: np.ndarray | list[int]) -> bytes:
-        """The UTF-8 text of some ids; control pieces have none."""
-        text = b"".join(map(self.bytes_of.__getitem__, ids.tolist() if isinstance(ids, np.ndarray) else ids))
-        return text[1:] if text[:1] == b" " else text
-
-
-class _Solved(dict):
-    """Solved words; when full, it keeps those that are used again."""
-
-    def __init__(self, model: PieceModel):
-        super().__init__()
-        self.model = model
+        return [{"loss": lost, "edits": [{"at": int(counts[own[:p]].sum()), "drop": int(counts[own[p]]), "ids": ids}
+                                         for p, ids in sorted(edits)]} for lost, edits in paths[1:]]
 
-    def __missing__(self, word: str) -> tuple[bytes, float, float]:
-        model = self.model
-        found = model.older.get(word) or model.solve(word)
-        if len(word) <= 40:
-            if len(self) >= WORDS_KEPT // 2:
-                model.older = dict(self)
-                self.clear()
-            self[word] = found
-        return found
+    def decode(self, ids: np.ndarray, pieces: np.ndarray) -> list[bytes]:
+        """The UTF-8 texts of some ids, given how many each text has; control pieces have no text."""
+        each = self.spelled_sizes[ids]
+        ends = np.cumsum(each)
+        text = self.spelled[np.repeat(self.spelled_starts[ids] - ends + each, each) + np.arange(int(each.sum()))].tobytes()
+        cuts = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(pieces)))].tolist()
+        return [text[a + (text[a:a + 1] == b" "):b] if a < b else b"" for a, b in zip(cuts, cuts[1:])]
 
 
 _LOADED: dict[int, PieceModel] = {}
@@ -228,17 +321,14 @@ def encode_texts(df: DataFrame, model: bytes, id_col: str = "doc_id", text_col:
         pieces, names = load(shared.value), schema.names
         alternatives = to_arrow_type(schema["alternatives"].dataType)
         for batch in batches:
-            for part in slices(batch, 4 << 20):
+            for part in slices(batch):
                 texts = [t or b"" for t in part.column(1).to_pylist()]
-                found = [pieces.encode(t.decode("utf-8", "replace"), n_best) for t in texts]
-                ids = [np.frombuffer(f[0], np.int32) for f in found]
-                sizes = [len(i) for i in ids]
+                ids, sizes, scores, others = pieces.encode([t.decode("utf-8", "replace") for t in texts], n_best)
                 yield pa.RecordBatch.from_arrays([
                     part.column(0),
-                    pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(np.concatenate(ids))),
-                    pa.array(sizes, pa.int32()), pa.array([f[1] for f in found], pa.float64()),
-                    pa.array([f[2] for f in found], alternatives),
-                    pa.array([pieces.decode(i) == t for i, t in zip(ids, texts)])], names=names)
+                    pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(ids)),
+                    pa.array(sizes, pa.int32()), pa.array(scores, pa.float64()), pa.array(others, alternatives),
+                    pa.array([a == b for a, b in zip(pieces.decode(ids, sizes), texts)])], names=names)
 
     return narrow.mapInArrow(run, schema)
 
@@ -251,6 +341,7 @@ def decode_ids(df: DataFrame, model: bytes, ids_col: str = "ids", text_col: str
     @F.pandas_udf("string")
     def text(ids):
         pieces = load(shared.value)
-        return ids.map(lambda x: None if x is None else pieces.decode(x).decode("utf-8", "replace"))
+        return ids.map(lambda x: None if x is None else pieces.decode(
+            np.asarray(x, np.int64), np.array([len(x)]))[0].decode("utf-8", "replace"))
 
     return df.withColumn(text_col, text(F.col(f"`{ids_col}`")))
