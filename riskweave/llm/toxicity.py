@@ -28,6 +28,7 @@ WIDTH, HIDDEN = 4, 8  # of an embedding, and of the state in each direction
 WINDOW, STRIDE = 64, 48
 LEAST_TEXTS, LEAST_LEARNT = 3, 10  # texts that must hold a word for evidence, and for an embedding of its own
 FOLDS = 4
+PICKED = (44, 20)  # windows of texts labelled 0 and 1 in each training step; scores are set back to their true shares
 WINDOWS_LEARNT = 4  # windows of a training text among which its highest is looked for
 
 
@@ -35,11 +36,10 @@ class Batch:
     """The distinct words of some texts, and the texts as windows over them."""
 
     def __init__(self, texts: Sequence[bytes | None]):
-        words = [tokens(t) for t in texts]
-        self.sizes = np.array([len(w) for w in words], np.int64)
         number: dict[bytes, int] = {}
-        self.at = np.fromiter((number.setdefault(w, len(number)) for text in words for w in text), np.int32,
-                              int(self.sizes.sum()))
+        rows = [np.array([number.setdefault(w, len(number)) for w in tokens(t)], np.int32) for t in texts]
+        self.sizes = np.fromiter(map(len, rows), np.int64, len(rows))
+        self.at = np.concatenate(rows) if rows else np.zeros(0, np.int32)
         distinct = list(number)
         codes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))
         self.words = (codes % np.uint64(SLOTS)).astype(np.int64)
@@ -62,7 +62,7 @@ class Batch:
             code = code * np.uint64(256) + heads[:, k]
             if k + 1 in BEGINNINGS:
                 out.append((code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(65 - SLOTS.bit_length()))
-        return np.stack(out, axis=1).astype(np.int64)
+        return np.stack(out, axis=1).astype(np.int32)
 
     def windows(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
         """Word numbers [time, window], and where there is a word (None: everywhere)."""
@@ -191,6 +191,12 @@ def _highest(scores: np.ndarray, text_of: np.ndarray) -> np.ndarray:
     return order[np.flatnonzero(np.diff(text_of[order], prepend=-1))]
 
 
+def _distinct(rows: np.ndarray, texts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of a row number and a text once."""
+    pairs = np.unique(rows.astype(np.int64) * size + texts)
+    return (pairs // size).astype(np.int32), (pairs % size).astype(np.int32)
+
+
 def _evidence(slots: np.ndarray, texts: np.ndarray, labels: np.ndarray, use: np.ndarray) -> np.ndarray:
     """Per slot, the log odds ratio of label 1 in the texts to use, drawn towards 0 where few texts hold it."""
     took = use[texts]
@@ -224,9 +230,10 @@ def train(texts: Sequence[bytes | None], labels: Sequence[int], epochs: int = 8,
         p["out"][:], p["bias"][:] = 0, -50
         return net
     whole = Batch(texts)
-    word, text = np.unique(np.stack((whole.at, np.repeat(np.arange(len(texts)), whole.sizes))), axis=1)
-    held = [np.unique(np.stack((whole.words[word], text)), axis=1),
-            np.unique(np.stack((whole.chars[word].ravel(), np.repeat(text, len(BEGINNINGS)))), axis=1)]
+    word, text = _distinct(whole.at, np.repeat(np.arange(len(texts), dtype=np.int32), whole.sizes), len(texts))
+    heads = [_distinct(slots[word], text, len(texts)) for slots in whole.chars.T]
+    held = [_distinct(whole.words[word], text, len(texts)), tuple(np.concatenate(x) for x in zip(*heads))]
+    del word, text, heads
     fold = np.empty(len(texts), np.int64)
     for label in (0, 1):
         own = np.flatnonzero(labels == label)
@@ -237,6 +244,7 @@ def train(texts: Sequence[bytes | None], labels: Sequence[int], epochs: int = 8,
 
     trained = ("words", "chars", "gates", "shift", "mix", "look", "out", "bias")
     first, second, step = {k: np.zeros_like(p[k]) for k in trained}, {k: np.zeros_like(p[k]) for k in trained}, 0
+    del held
     per_epoch = max(60, len(labels) // 64)
     likely = []
     for k in range(FOLDS):  # each text's few windows around the strongest evidence
@@ -259,7 +267,7 @@ def train(texts: Sequence[bytes | None], labels: Sequence[int], epochs: int = 8,
             ones, zeros = tops[k]
             if not (len(ones) and len(zeros)):
                 continue
-            pick = np.concatenate((rng.choice(ones, 20), rng.choice(zeros, 44)))
+            pick = np.concatenate((rng.choice(ones, PICKED[1]), rng.choice(zeros, PICKED[0])))
             at, real = whole.windows(pick)
             used, at = np.unique(at, return_inverse=True)
             words, chars, memory = whole.words[used], whole.chars[used], []
@@ -276,6 +284,7 @@ def train(texts: Sequence[bytes | None], labels: Sequence[int], epochs: int = 8,
                 m = first[name][rows] = 0.9 * first[name][rows] + 0.1 * g
                 v = second[name][rows] = 0.99 * second[name][rows] + 0.01 * g * g
                 p[name][rows] -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-6)
+    p["bias"] += np.float32(np.log(labels.sum() / (len(labels) - labels.sum())) - np.log(PICKED[1] / PICKED[0]))
     return net
 
 
