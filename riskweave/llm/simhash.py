@@ -35,7 +35,7 @@ from riskweave.session import ship_package
 
 BITS = 64
 HASH_SEED = 42
-BUCKET_ROWS = 256  # buckets above this size are dealt out anew
+BUCKET_ROWS = 4096  # buckets above this size are dealt out anew
 
 
 def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
