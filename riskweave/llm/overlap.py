@@ -106,7 +106,8 @@ def benchmark_overlap(df: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     Returns per document: the id, ``n_words``, ``n_hit`` (words inside any
     occurrence of a window), ``hits`` (its word intervals [first, last), merged)
     and ``items`` (the ids of items with an occurring window, as sorted text,
-    each once). Ids must be distinct; other columns are ignored. ``most_bits``
+    each once; items without an id are found but not listed). Every row is
+    judged by itself, whatever its id; other columns are ignored. ``most_bits``
     bounds the table sent to every task: 2^27 bits are 16 MB.
     """
     spark = df.sparkSession
@@ -117,9 +118,10 @@ def benchmark_overlap(df: DataFrame, items: DataFrame, id_col: str = "doc_id", t
     least = {r["width"]: r["held"] for r in windows.groupBy("width").agg(
         F.min(F.size("shingles")).alias("held")).collect()}
     table = spark.sparkContext.broadcast(_bit_table(windows, most_bits))
-    texts = df.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("t"))
+    texts = df.select(F.monotonically_increasing_id().alias("id"), F.col(f"`{id_col}`").alias("own_id"),
+                      F.col(f"`{text_col}`").alias("t"))
     docs = staged(map_rows(texts, ["t"], lambda t: stretches(t, table.value, least),
-                           "n_words long, runs array<struct<width:int,first:int,shingles:array<long>>>", keep=["id"]),
+                           "n_words long, runs array<struct<width:int,first:int,shingles:array<long>>>", keep=["id", "own_id"]),
                   "stretches")
     runs = docs.select("id", F.inline("runs"))
 
@@ -146,10 +148,10 @@ def benchmark_overlap(df: DataFrame, items: DataFrame, id_col: str = "doc_id", t
                     (F.col("from") + start + F.col("words")).alias("last"), "items"))
     spans = F.array_sort(F.collect_set(F.struct("first", "last")))
     per_doc = hits.groupBy("id").agg(spans.alias("spans"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
-    joined = docs.select("id", "n_words").join(per_doc, "id", "left")
+    joined = docs.select("id", "own_id", "n_words").join(per_doc, "id", "left")
     merged = map_rows(joined, ["spans"], lambda s: merge_spans(s),
-                      "n_hit long, hits array<struct<first:long,last:long>>", keep=["id", "n_words", "items"])
-    return merged.select(F.col("id").alias(id_col), "n_words", "n_hit", "hits",
+                      "n_hit long, hits array<struct<first:long,last:long>>", keep=["own_id", "n_words", "items"])
+    return merged.select(F.col("own_id").alias(id_col), "n_words", "n_hit", "hits",
                          F.array_sort(F.coalesce("items", F.array().cast("array<string>"))).alias("items"))
 
 

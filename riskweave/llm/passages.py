@@ -188,7 +188,8 @@ def remove_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: st
                              window_words: int = 35, hash_ranges: int = 1024) -> DataFrame:
     """Remove every word covered by a window of words that also starts elsewhere in the corpus.
 
-    ``id_col`` holds distinct integers. Words are runs
+    ``id_col`` holds integers; rows that share one must have equal texts, and
+    rows without one are told apart by their texts. Words are runs
     without ASCII white space, compared unchanged; a null or empty text has
     none, and texts shorter than a window lose nothing. Elsewhere includes the
     same text; of equal texts, all lose the words, none is kept as original.
@@ -200,16 +201,17 @@ def remove_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: st
     counts; raise it with the shuffle partitions at many terabytes. Two different windows share a 64-bit hash with a chance of 1 in 2^64.
     """
     ship_package(df.sparkSession)
-    texts = df.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    own, text = F.col(f"`{id_col}`"), F.col(f"`{text_col}`")
+    texts = df.select(F.coalesce(own.cast("long"), F.xxhash64(text)).alias("id"), own.alias("own_id"), text.alias("text"))
     packed = texts.select("id", F.col("text").cast("binary")).mapInArrow(_pack(window_words, hash_ranges), PACKED)
     found = (packed.repartition(F.when(F.col("bucket") < 0, -F.col("bucket") - 1).otherwise(F.col("bucket")))
              .mapInArrow(lambda batches: _count(batches, hash_ranges), "id long, starts binary")
              .groupBy("id").agg(F.collect_list("starts").alias("found")))
-    joined = texts.join(found, "id", "left")
+    joined = texts.join(found, "id", "left").drop("id")
     out = map_rows(joined, ["text", "found"], lambda text, found: _digest(removal(text, found, window_words)),
                    "n_words long, n_removed long, removed array<struct<first:long,last:long>>, kept_text string,"
-                   " kept_sha256 string", keep=["id"])
-    return out.withColumnRenamed("id", id_col)
+                   " kept_sha256 string", keep=["own_id"])
+    return out.withColumnRenamed("own_id", id_col)
 
 
 def _digest(row: tuple) -> tuple:

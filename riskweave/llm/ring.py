@@ -73,19 +73,17 @@ def assign_shards(df: DataFrame, shards: int, key_col: str = "doc_id") -> DataFr
     """
     if shards < 1 or {"shard", "slot"} & {c.lower() for c in df.columns}:
         raise ValueError("needs at least one shard, and no column named shard or slot")
-    spark, key = df.sparkSession, F.col(f"`{key_col}`")
+    spark, key = df.sparkSession, F.col("row").getField(key_col)
     position = F.pmod(F.xxhash64(F.coalesce(key.cast("string"), F.lit("null"))), F.lit(POSITIONS)).cast("int")
-    placed = df.withColumn("_position", position)
+    placed = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row")).withColumn("position", position)
     counts = np.zeros(POSITIONS, np.int64)
-    for row in placed.groupBy("_position").count().collect():
-        counts[row["_position"]] = row["count"]
+    for row in placed.groupBy("position").count().collect():
+        counts[row["position"]] = row["count"]
     total = int(counts.sum())
     capacity = [total // shards + (s < total % shards) for s in range(shards)]
     pieces = spark.createDataFrame(settle(counts, virtual_nodes(shards), capacity),
-                                   "_at int, _first long, _end long, shard int, _slot long")
-    order = Window.partitionBy("_position").orderBy(key, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
-    ranked = placed.withColumn("_rank", F.row_number().over(order).cast("long") - 1)
-    hit = ((F.col("_position") == F.col("_at")) & (F.col("_rank") >= F.col("_first"))
-           & (F.col("_rank") < F.col("_end")))
-    return ranked.join(F.broadcast(pieces), hit).select(
-        *[F.col(f"`{c}`") for c in df.columns], "shard", (F.col("_slot") + F.col("_rank") - F.col("_first")).alias("slot"))
+                                   "position int, first long, end long, shard int, slot long")
+    order = Window.partitionBy("position").orderBy(key, F.xxhash64("row"))
+    ranked = placed.withColumn("rank", F.row_number().over(order).cast("long") - 1)
+    placed_at = ranked.join(F.broadcast(pieces), "position").where("rank >= first AND rank < end")
+    return placed_at.select("row.*", "shard", (F.col("slot") + F.col("rank") - F.col("first")).alias("slot"))

@@ -205,7 +205,8 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     between fingerprints at most ``max_distance`` bits apart. Texts without
     words, null ones included, have fingerprint zero and link like others.
     Other columns, whatever their names, are ignored; an empty table gives
-    an empty result. Ids must not be null; rows that share an id each keep a row.
+    an empty result. Rows that share an id each keep a row; a row without an id
+    keeps one too, and names a group only if no other row of it has an id.
     """
     rows = map_rows(df.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")), ["text"],
                     lambda text: (fingerprint(text, shingle_words),), "fp long", keep=["id"])

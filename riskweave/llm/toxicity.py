@@ -293,8 +293,8 @@ def labelled_sample(df: DataFrame, labels: DataFrame, id_col: str, text_col: str
     """Up to ``most_texts`` labelled texts, those whose ids hash lowest; unlabelled rows do not count."""
     known = (labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"))
              .orderBy(F.xxhash64("_id"), "_id").limit(most_texts))
-    rows = (df.join(F.broadcast(known), F.col(f"`{id_col}`") == F.col("_id"))
-            .select("_id", "_label", F.col(f"`{text_col}`").cast("binary").alias("_text")).orderBy("_id").collect())
+    texts = df.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{text_col}`").cast("binary").alias("_text"))
+    rows = texts.join(F.broadcast(known), "_id").orderBy("_id", "_text").collect()
     return [None if r["_text"] is None else bytes(r["_text"]) for r in rows], [int(r["_label"]) for r in rows]
 
 

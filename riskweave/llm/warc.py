@@ -33,10 +33,10 @@ def _record(kind: str, headers: dict[str, str], block: bytes) -> bytes:
     return gzip.compress("\r\n".join(lines).encode() + END + block + END, 6, mtime=0)
 
 
-def page_record(page_id: int, url: bytes | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def page_record(page_id: int | None, url: bytes | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """A response record, or a revisit record that holds only the HTTP headers, as a gzip member."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}".encode() + END
-    headers = {"WARC-Record-ID": f"<urn:page:{page_id}>", "WARC-Date": date, "Content-Type": "application/http; msgtype=response",
+    headers = {"WARC-Record-ID": f"<urn:page:{'' if page_id is None else page_id}>", "WARC-Date": date, "Content-Type": "application/http; msgtype=response",
                "WARC-Payload-Digest": f"sha256:{digest}"}
     if url:
         headers["WARC-Target-URI"] = "".join(c if c.isprintable() else "%" + c.encode().hex("%") for c in url.decode("utf-8", "replace"))
@@ -53,8 +53,9 @@ def write_archives(df: DataFrame, path: str, id_col: str = "page_id", url_col: s
 
     Of rows with equal payloads of at least ``least_shared`` bytes, the one with
     the smallest id is a response and the others revisit it. A null payload is
-    empty, a null address is left out. Ids must be distinct integers; other
-    columns are ignored.
+    empty, a null address is left out. Rows without an id are responses; rows
+    that share an id each get a record. Ids are integers; other columns are
+    ignored.
     """
     ship_package(df.sparkSession)
     payload = F.coalesce(F.col(f"`{payload_col}`").cast("binary"), F.lit(b""))
@@ -62,7 +63,7 @@ def write_archives(df: DataFrame, path: str, id_col: str = "page_id", url_col: s
                       payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
     keyed = pages.where(F.octet_length("payload") >= least_shared).select("id", "digest")
     shared = keyed.groupBy("digest").agg(F.min("id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    again = keyed.join(shared, "digest").where("id <> refers_to").select("id", "refers_to")
+    again = keyed.join(shared, "digest").where("id <> refers_to").select("id", "digest", "refers_to").distinct()
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +73,7 @@ def write_archives(df: DataFrame, path: str, id_col: str = "page_id", url_col: s
                     _without_last_zero(page_record(*row, date)) for row in zip(*(c.to_pylist() for c in part.columns))],
                     pa.binary())], names=["record"])
 
-    rows = pages.join(again, "id", "left").select("id", "url", "payload", "digest", "refers_to")
+    rows = pages.join(again, ["id", "digest"], "left").select("id", "url", "payload", "digest", "refers_to")
     # The text format writes bytes as they are, followed by a separator: the zero byte that every record here ends in.
     (rows.mapInArrow(run, "record binary").select(F.col("record").cast("string"))
      .write.option("lineSep", "\0").option("maxRecordsPerFile", pages_per_file).text(path))
@@ -163,7 +164,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     ship_package(spark)
 
     def page(urn: str | None) -> int | None:
-        return int(urn[len("<urn:page:"):-1]) if urn else None
+        number = (urn or "")[len("<urn:page:"):-1]
+        return int(number) if number else None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
