@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 # ISO-8601 instant: date, 'T' or space, time with optional fraction, then
 # 'Z', '+HH:MM', '-HH:MM' or nothing (meaning UTC).
-ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_INSTANT = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 # Plain signed decimal, as written by people and spreadsheets without grouping.
-PLAIN_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)$"
+PLAIN_DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)\z"
 # Plain signed decimal with an optional exponent.
-DECIMAL_WITH_EXPONENT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_WITH_EXPONENT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # Integer, or a decimal whose fraction is all zeros ('254.0').
-INTEGRAL_TEXT = r"^([+-]?\d+)(\.0*)?$"
-INTEGER_TEXT = r"^[+-]?\d+$"
+INTEGRAL_TEXT = r"^([+-]?\d+)(\.0*)?\z"
+INTEGER_TEXT = r"^[+-]?\d+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -28,7 +28,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
 
 
 def parse_iso_utc(c: Column | str) -> Column:

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from riskweave.operators.ranking import ordered_prefix
 
-# Bins of the bounded-threshold ROC AUC; probabilities rounded to 4 or fewer
-# decimals fall into distinct bins, so the estimate is then exact.
-AUC_BINS = 1 << 16
+# The approximate ROC AUC uses up to 2^AUC_STEPS - 1 thresholds.
+AUC_STEPS = 10
 
 
 def usable_scores(scored: DataFrame, label: str = "label", prob: str = "probability") -> DataFrame:
@@ -72,15 +71,25 @@ def roc_auc(scored: DataFrame, group: Sequence[str], label: str = "label",
 
 
 def approx_roc_auc(scored: DataFrame, group: Sequence[str], label: str = "label",
-                   prob: str = "probability", bins: int = AUC_BINS) -> DataFrame:
-    """ROC AUC from at most ``bins`` thresholds per group (fixed-width bins on [0, 1]).
+                   prob: str = "probability", steps: int = AUC_STEPS) -> DataFrame:
+    """ROC AUC from at most 2^steps - 1 thresholds per group, quantiles of the scores of class 0.
 
-    Pairs inside one bin count as ties, so the error is at most half the
-    share of positive-negative pairs that share a bin. Memory and the window
-    below are bounded by ``bins`` rows per group whatever the data size.
+    Pairs inside one bin count as ties. A bin holds about 1 of 2^steps negatives
+    besides those of one tied score, so the error stays small however
+    the scores are spread. Memory and the window below are bounded by the bins
+    of each group whatever the data size.
     """
     group = list(group)
-    b = F.least(F.greatest(F.floor(F.col(prob) * bins), F.lit(0)), F.lit(bins - 1))
+    marks = [i / 2 ** steps for i in range(1, 2 ** steps)]
+    cuts = scored.groupBy(*group).agg(F.percentile_approx(
+        F.when(F.col(label) == 0, F.col(prob)), marks, 100_000).alias("_cuts"))
+    same = [F.col(f"s.{g}").eqNullSafe(F.col(f"c.{g}")) for g in group]
+    scored = scored.alias("s").join(cuts.alias("c"), same).select("s.*", "c._cuts")
+    halves = F.array(*[F.lit(2 ** i) for i in reversed(range(steps))])
+    # Binary search: twice the number of cuts below the score, and one more for a score that equals a cut.
+    below = F.aggregate(halves, F.lit(0), lambda at, step: F.when(
+        F.get("_cuts", at + step - 1) < F.col(prob), at + step).otherwise(at))
+    b = below * 2 + F.coalesce((F.get("_cuts", below) == F.col(prob)).cast("int"), F.lit(0))
     per_bin = scored.groupBy(*group, b.alias("_bin")).agg(
         F.count_if(F.col(label) == 1).cast("double").alias("_pos"),
         F.count_if(F.col(label) == 0).cast("double").alias("_neg"))

@@ -84,8 +84,13 @@ def rfm_kmeans(rfm: DataFrame, k: int = 3, seed: int = 42, starts: int = 5,
     try:
         best = None
         for s in range(seed, seed + starts):
-            model = KMeans(k=k, seed=s, maxIter=max_iter, tol=0.0, featuresCol="_features",
-                           predictionCol="_raw").fit(data)
+            steps = max_iter
+            while True:
+                model = KMeans(k=k, seed=s, maxIter=steps, tol=0.0, featuresCol="_features",
+                               predictionCol="_raw").fit(data)
+                if model.summary.numIter < steps:
+                    break
+                steps *= 4  # centres still moved
             cost = model.summary.trainingCost
             if best is None or cost < best[0]:
                 best = (cost, model)

@@ -8,6 +8,7 @@ no driver round trip or cross join is needed.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,6 @@ from pyspark.sql import functions as F
 from riskweave.functions.scalar import nan_as_null
 from riskweave.operators.ranking import ordered_prefix
 
-# Largest per-column vocabulary expanded into dense 0/1 entries.
-DENSE_VOCABULARY_LIMIT = 10_000
 # Largest lookup table broadcast to every task in a join.
 BROADCAST_LOOKUP_ROWS = 1_000_000
 
@@ -73,31 +72,29 @@ def minmax_scale(df: DataFrame, cols: Sequence[str], stats: DataFrame) -> DataFr
     return df.withColumns(out)
 
 
-def sorted_vocabulary(df: DataFrame, col: str, null_as: str | None = None,
-                      limit: int = DENSE_VOCABULARY_LIMIT) -> list[str]:
-    """Distinct values of a low-cardinality column in code-point order.
+def sorted_vocabulary(df: DataFrame, col: str, null_as: str | None = None) -> list[str]:
+    """Distinct values of a column in code-point order.
 
-    Only the bounded vocabulary reaches the driver; a column with more than
-    ``limit`` values is refused (encode it with :func:`label_encode` or WoE).
+    Every value becomes an entry of every encoded row, so the list reaches the
+    driver; identifier columns are better served by :func:`label_encode` or WoE.
     """
     value = F.col(col).cast("string")
     if null_as is not None:
         value = F.coalesce(value, F.lit(null_as))
     distinct = df.select(value.alias("v")).where(F.col("v").isNotNull()).distinct()
-    values = [r["v"] for r in distinct.limit(limit + 1).collect()]
-    if len(values) > limit:
-        raise ValueError(f"{col} has more than {limit} distinct values; too many for dense encoding")
-    return sorted(values, key=lambda s: s.encode("utf-8"))
+    return sorted((r["v"] for r in distinct.collect()), key=lambda s: s.encode("utf-8"))
 
 
 def indicator_map(value: Column, prefix: str, vocabulary: Sequence[str]) -> Column:
-    """A map {prefix + v: 1 if value = v else 0} over the vocabulary (empty map if none)."""
+    """A map {prefix + v: 1 if value = v else 0} over the vocabulary (empty map if none).
+
+    The vocabulary enters the plan as one array, however long it is.
+    """
     if not vocabulary:
         return F.create_map().cast("map<string,int>")
-    entries = []
-    for v in vocabulary:
-        entries += [F.lit(prefix + v), F.coalesce((value == F.lit(v)).cast("int"), F.lit(0))]
-    return F.create_map(*entries)
+    values = F.from_json(F.lit(json.dumps(list(vocabulary))), "array<string>")
+    return F.map_from_arrays(F.transform(values, lambda v: F.concat(F.lit(prefix), v)),
+                             F.transform(values, lambda v: F.coalesce((v == value).cast("int"), F.lit(0))))
 
 
 def one_hot_encode(df: DataFrame, col: str, vocabulary: Sequence[str], null_as: str = "missing") -> Column:

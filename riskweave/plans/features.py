@@ -122,10 +122,8 @@ def encode_prepared(base: DataFrame, state: FeatureState, keep: list[str] | None
     vocab = spark.read.parquet(state.vocabulary_path)
     columns = []
     for var in meta["categorical"]:
-        fetched = vocab.where(F.col("variable") == var).limit(TR.DENSE_VOCABULARY_LIMIT + 1).collect()
+        fetched = vocab.where(F.col("variable") == var).collect()
         values = sorted((r["category"] for r in fetched), key=lambda s: s.encode("utf-8"))
-        if len(values) > TR.DENSE_VOCABULARY_LIMIT:
-            raise ValueError(f"{var} has {len(values)} categories; too many for dense one-hot columns")
         # One map per variable: category values that differ only in case or
         # white space stay distinct, which wide columns could not guarantee.
         columns.append(TR.indicator_map(W.category_text(F.col(var)), f"{var}_", values).alias(f"{var}_onehot"))

@@ -35,12 +35,6 @@ RFM_COLUMNS = ["Recency", "Frequency", "Monetary", "Cluster", RISK_LABEL]
 # Model inputs: every feature column; keys, the fraud target and the RFM
 # columns that define the risk label are left out.
 MODEL_INPUTS = list(FE.FEATURE_COLUMNS)
-# One candidate per model: used when a scoring job needs a model and none is stored.
-COMPACT_GRIDS = {
-    MD.FOREST: {"n_estimators": [100], "max_depth": [5], "min_samples_split": [2], "min_samples_leaf": [1]},
-    MD.BOOSTING: {"n_estimators": [100], "learning_rate": [0.1], "max_depth": [3], "min_samples_split": [2],
-                  "subsample": [1.0]},
-}
 
 
 def dataset_tag(tables_dir: str) -> str:
@@ -55,8 +49,9 @@ def progress_dir(spark: SparkSession, tables_dir: str, label: str, grids: dict)
     return job_dir(spark, "training", "grid_progress", hashlib.sha1(key.encode("utf-8")).hexdigest()[:16])
 
 
-def default_store(spark: SparkSession, tables_dir: str, flavour: str = "tuned") -> ModelStore:
-    return ModelStore(spark, job_dir(spark, "models", f"{dataset_tag(tables_dir)}-{flavour}"))
+def default_store(spark: SparkSession, tables_dir: str) -> ModelStore:
+    """The store that a comparison over these tables writes and that scoring reads."""
+    return ModelStore(spark, job_dir(spark, "models", dataset_tag(tables_dir)))
 
 
 # ---------------------------------------------------------------------------
@@ -239,7 +234,7 @@ def train_compare_models(spark: SparkSession, tables_dir: str, grids: dict | Non
     grids = grids or MD.DEFAULT_GRIDS
     run_id = f"run-{uuid.uuid4().hex[:12]}"
     out = output_dir or job_dir(spark, "training", "compare", run_id)
-    store = store or default_store(spark, tables_dir, "tuned" if grids is MD.DEFAULT_GRIDS else "compact")
+    store = store or default_store(spark, tables_dir)
     table, state = training_table(read_transactions(spark, tables_dir), f"{out}/feature_state")
     table = table.checkpoint(eager=True)
     return compare_models(spark, table, state, out, store, grids, run_id,
@@ -265,20 +260,14 @@ def score_rows(tx: DataFrame, model: PipelineModel, state: FE.FeatureState, thre
                          F.col("prediction").cast("int").alias(RISK_LABEL))
 
 
-def ensure_model(spark: SparkSession, tables_dir: str, store: ModelStore | None = None,
-                 name: str = MD.BOOSTING, version: int = 1) -> ModelStore:
-    """A store holding ``name`` version ``version``; trains with the compact grids if it is empty."""
-    store = store or default_store(spark, tables_dir, "compact")
-    if version not in store.versions(name) and not store.versions(name):
-        train_compare_models(spark, tables_dir, grids=COMPACT_GRIDS, store=store)
-    return store
-
-
 def score_transactions_batch(spark: SparkSession, tables_dir: str, store: ModelStore | None = None,
                              output_dir: str | None = None) -> DataFrame:
-    """Score every transaction with the stored GradientBoosting model and write the scores."""
-    store = ensure_model(spark, tables_dir, store)
-    model, state = load_model(store, MD.BOOSTING, store.versions(MD.BOOSTING)[-1])
+    """Score every transaction with the latest stored GradientBoosting model and write the scores.
+
+    The model comes from an earlier :func:`train_compare_models`; without one, this is an error.
+    """
+    store = store or default_store(spark, tables_dir)
+    model, state = load_model(store, MD.BOOSTING, max(store.versions(MD.BOOSTING), default=1))
     out = output_dir or job_dir(spark, "scores", "batch", unique=True)
     score_rows(read_transactions(spark, tables_dir), model, state).write.parquet(out)
     return spark.read.parquet(out)
@@ -286,9 +275,8 @@ def score_transactions_batch(spark: SparkSession, tables_dir: str, store: ModelS
 
 def score_with_saved_model(spark: SparkSession, tables_dir: str, name: str = MD.BOOSTING, version: int = 1,
                            store: ModelStore | None = None) -> DataFrame:
-    """Score every transaction with the stored model chosen by name and version."""
-    store = ensure_model(spark, tables_dir, store, name, version)
-    model, state = load_model(store, name, version)
+    """Score every transaction with the stored model chosen by name and version; an absent one is an error."""
+    model, state = load_model(store or default_store(spark, tables_dir), name, version)
     return score_rows(read_transactions(spark, tables_dir), model, state)
 
 

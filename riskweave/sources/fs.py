@@ -6,6 +6,8 @@ because they go through the same Hadoop client the executors use.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -26,18 +28,25 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
         return []
-    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+    names = (status.getPath().getName() for status in fs.listStatus(hpath))
+    return [name for name in names if not name.startswith(".")]
 
 
 def touch(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create (or replace) a small marker file holding ``text``."""
+    """Create a small marker file holding ``text``, or keep the one that is there.
+
+    It is written under another name first, so that a marker is either complete or absent.
+    """
     fs, hpath = _fs_and_path(spark, path)
-    stream = fs.create(hpath, True)
+    _, draft = _fs_and_path(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft")
+    stream = fs.create(draft, False)
     try:
         if text:
             stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+    if fs.exists(hpath) or not fs.rename(draft, hpath):
+        fs.delete(draft, False)
 
 
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:

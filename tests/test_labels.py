@@ -13,11 +13,12 @@ from tests.conftest import assert_rows_match, rows_of_duck, rows_of_spark
 
 SCHEMA = "CustomerId string, Amount double, TransactionStartTime string"
 
-# Two small worked inputs (invented customers and amounts): a netted negative amount and a dormant customer.
-NETTED_AMOUNTS = [("C1", 1000.0, "2018-11-15T02:18:49Z"), ("C1", -200.0, "2018-11-15T02:19:08Z"),
-             ("C2", 500.0, "2018-11-15T02:44:21Z")]
-DORMANT_CUSTOMER = [("C1", 1000.0, "2018-11-15T02:18:49Z"), ("C1", 200.0, "2018-11-16T02:19:08Z"),
-             ("C2", 50.0, "2018-11-14T02:44:21Z"), ("C3", 5000.0, "2018-11-17T03:32:55Z")]
+# Made up for these tests. A refund lowers what "north" spent, and both customers were last seen on the same day.
+REFUND = [("north", 40.0, "2021-03-02T08:00:00Z"), ("north", 75.5, "2021-03-04T09:30:00Z"),
+          ("north", -15.5, "2021-03-04T10:00:00Z"), ("south", 12.0, "2021-03-04T21:15:00Z")]
+# "gone" bought once, a month before the others stopped.
+ONE_GONE = [("gone", 30.0, "2021-05-01T12:00:00Z"), ("steady", 90.0, "2021-05-27T12:00:00Z"), ("steady", 60.0, "2021-05-29T07:00:00Z"),
+            ("busy", 400.0, "2021-05-30T18:00:00Z"), ("busy", 20.0, "2021-05-31T06:00:00Z"), ("busy", 35.0, "2021-05-31T08:00:00Z")]
 
 
 def test_rfm_metrics_match_reference_sql(spark, dataset):
@@ -27,29 +28,25 @@ def test_rfm_metrics_match_reference_sql(spark, dataset):
     assert_rows_match(got, rows_of_duck(con, L.RFM_METRICS_SQL, cols), rel=1e-9)
 
 
-def test_netted_amounts_and_recency_tie(spark):
-    df = spark.createDataFrame(NETTED_AMOUNTS, SCHEMA)
+def test_refunds_are_netted_and_a_recency_tie_goes_to_the_smaller_customer(spark):
+    df = spark.createDataFrame(REFUND, SCHEMA)
     got = {r["CustomerId"]: r for r in R.rfm_metrics(df).collect()}
-    assert (got["C1"]["Recency"], got["C1"]["Frequency"]) == (1, 2)
-    assert (got["C2"]["Recency"], got["C2"]["Frequency"]) == (1, 1)
-    assert math.isclose(got["C1"]["Monetary"], 6.685861, abs_tol=1e-5)
-    assert math.isclose(got["C2"]["Monetary"], 6.216606, abs_tol=1e-5)
+    assert {k: (r["Recency"], r["Frequency"]) for k, r in got.items()} == {"north": (1, 3), "south": (1, 1)}
+    assert math.isclose(got["north"]["Monetary"], math.log1p(40 + 75.5 - 15.5))
+    assert math.isclose(got["south"]["Monetary"], math.log1p(12))
     customers, _ = L.label_customers(df, k=2, seed=42)
-    flags = {r["CustomerId"]: r["is_high_risk"] for r in customers.collect()}
-    assert flags == {"C1": 0, "C2": 1}
+    assert {r["CustomerId"]: r["is_high_risk"] for r in customers.collect()} == {"north": 0, "south": 1}
 
 
-def test_only_the_dormant_customer_is_flagged(spark):
-    df = spark.createDataFrame(DORMANT_CUSTOMER, SCHEMA)
+def test_only_the_customer_who_left_is_flagged(spark):
+    df = spark.createDataFrame(ONE_GONE, SCHEMA)
     rfm = {r["CustomerId"]: r for r in R.rfm_metrics(df).collect()}
-    assert {k: (v["Recency"], v["Frequency"]) for k, v in rfm.items()} == {"C1": (2, 2), "C2": (4, 1), "C3": (1, 1)}
-    assert math.isclose(rfm["C2"]["Monetary"], 3.931826, abs_tol=1e-5)
+    assert {k: (r["Recency"], r["Frequency"]) for k, r in rfm.items()} == {"gone": (30, 1), "steady": (3, 2), "busy": (1, 3)}
     scaled = {r["CustomerId"]: r for r in R.rfm_kmeans(R.rfm_metrics(df), k=2, seed=42).collect()}
-    assert math.isclose(scaled["C2"]["recency_scaled"], 1.336306, abs_tol=1e-5)
-    assert math.isclose(scaled["C1"]["frequency_scaled"], 1.414214, abs_tol=1e-5)
+    days = np.array([30, 3, 1])
+    assert np.allclose([scaled[c]["recency_scaled"] for c in ("gone", "steady", "busy")], (days - days.mean()) / days.std())
     customers, _ = L.label_customers(df, k=2, seed=42)
-    flags = {r["CustomerId"]: r["is_high_risk"] for r in customers.collect()}
-    assert flags == {"C1": 0, "C2": 1, "C3": 0}
+    assert {r["CustomerId"]: r["is_high_risk"] for r in customers.collect()} == {"gone": 1, "steady": 0, "busy": 0}
 
 
 def test_recency_counts_elapsed_days_not_dates(spark):

@@ -15,6 +15,7 @@ from riskweave.sources.store import ModelStore
 from tests.conftest import tables_dir
 
 SMALL = tables_dir("sf0.001")
+ONE_EACH = {MD.FOREST: {"n_estimators": [20], "max_depth": [4]}, MD.BOOSTING: {"n_estimators": [10], "max_depth": [3]}}
 
 
 def test_candidates_follow_grid_order():
@@ -39,7 +40,7 @@ def test_forest_refit_gives_the_same_rows(spark, workdir):
 def compared(spark, workdir):
     store = ModelStore(spark, os.path.join(workdir, "store"))
     out = os.path.join(workdir, "compare")
-    rows = T.train_compare_models(spark, SMALL, grids=T.COMPACT_GRIDS, output_dir=out, store=store).collect()
+    rows = T.train_compare_models(spark, SMALL, grids=ONE_EACH, output_dir=out, store=store).collect()
     return rows, store, out
 
 
@@ -69,7 +70,18 @@ def test_saved_model_scores_equal_batch_scores(spark, compared, workdir):
 def test_missing_version_is_an_error(spark, compared):
     _, store, _ = compared
     with pytest.raises(LookupError):
-        T.load_model(store, MD.BOOSTING, 99)
+        T.score_with_saved_model(spark, SMALL, version=99, store=store)
+    with pytest.raises(LookupError):
+        T.score_transactions_batch(spark, tables_dir("odd"))
+
+
+def test_unknown_models_and_shared_fits(spark):
+    rows = spark.range(60).selectExpr("id", "CAST(id % 7 AS DOUBLE) AS x", "CAST(id % 7 > 3 AS INT) AS y", "CAST(id % 5 AS INT) AS fold")
+    with pytest.raises(ValueError):
+        MD.grid_search(rows, ["x"], "y", {"NoSuchModel": {}}, 1)
+    grid = {MD.FOREST: {"n_estimators": [3], "min_samples_split": [2, 10], "min_samples_leaf": [1, 5]}}
+    found = MD.grid_search(rows, ["x"], "y", grid, 1)
+    assert len(found) == 4 and found[1]["mean_f1"] == found[2]["mean_f1"] == found[3]["mean_f1"]
 
 
 def test_grid_search_marks_one_best_per_model(spark, workdir):
@@ -87,7 +99,8 @@ def test_grid_search_resumes_from_recorded_scores(spark, workdir):
     out_a, out_b = os.path.join(workdir, "resume-a"), os.path.join(workdir, "resume-b")
     a = T.grid_search_cv(spark, SMALL, grids=grids, output_dir=out_a).collect()
     progress = T.progress_dir(spark, SMALL, "FraudResult", grids)
-    recorded = os.listdir(os.path.join(progress, MD.FOREST))
+    (data,) = os.listdir(progress)
+    recorded = os.listdir(os.path.join(progress, data, MD.FOREST))
     assert len([n for n in recorded if not n.startswith(".")]) == 5
     b = T.grid_search_cv(spark, SMALL, grids=grids, output_dir=out_b).collect()
     assert [r["mean_f1"] for r in a] == [r["mean_f1"] for r in b]
