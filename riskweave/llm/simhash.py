@@ -36,6 +36,7 @@ from riskweave.session import ship_package
 BITS = 64
 HASH_SEED = 42
 BUCKET_ROWS = 4096  # buckets above this size are dealt out anew
+ROW_COST = 256  # comparisons that take as long as dealing one row to a bucket
 
 
 def fingerprint(text: bytes | None, shingle_words: int = 3) -> int:
@@ -144,6 +145,7 @@ def partition_masks(fingerprints: DataFrame, max_distance: int) -> list[int]:
         .groupBy("part", "mask", F.col("value").bitwiseAND(F.col("mask"))).agg(F.sum("n").alias("n"))
         .groupBy("part").agg(pairs).collect())}
     n = sum(r["n"] for r in values.where(F.col("mask") == exact[0][0]).agg(F.sum("n").alias("n")).collect() if r["n"])
+    n *= ROW_COST
     costs = [[0.0, n + strict.get(e[0], 0.0), n * len(l) + near.get(e[0], 0.0)] for e, l in zip(exact, loose)]
     given = allocate(costs, max_distance + 1)
     return [m for u, e, l in zip(given, exact, loose) for m in ((), e, l)[u]]
