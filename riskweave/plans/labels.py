@@ -19,7 +19,7 @@ def rfm_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rfm_kmeans(spark: SparkSession, tables_dir: str, k: int = 3, seed: int = 42) -> DataFrame:
-    rfm = R.rfm_metrics(read_transactions(spark, tables_dir))
+    rfm = R.rfm_metrics(read_transactions(spark, tables_dir)).checkpoint()
     return R.rfm_kmeans(rfm, k=k, seed=seed).select("CustomerId", *R.SCALED, "Cluster")
 
 
@@ -28,8 +28,9 @@ def label_customers(transactions: DataFrame, k: int = 3, seed: int = 42) -> tupl
 
     The customer table has one row per customer: RFM, Cluster and
     is_high_risk (null Cluster and label when the customer has no Recency).
+    The RFM table is stored once; scaling, clustering and labelling all read it.
     """
-    rfm = R.rfm_metrics(transactions)
+    rfm = R.rfm_metrics(transactions).checkpoint()
     clustered = R.rfm_kmeans(rfm, k=k, seed=seed).select("CustomerId", "Cluster")
     customers = rfm.join(clustered, "CustomerId", "left")
     summary = R.cluster_summary(customers)

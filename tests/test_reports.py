@@ -80,20 +80,46 @@ def test_approx_distinct_counts_within_five_percent(spark, dataset):
         assert abs(approx[k] - v) <= 0.05 * v
 
 
-def test_profile_agrees_with_parts(spark, dataset):
+def test_profile_matches_sql_in_every_column(spark, dataset):
     folder, con = dataset
-    prof = {r["column_name"]: r for r in R.profile_transactions(
-        spark, folder, output_dir=None).collect()}
-    assert len(prof) == 16
-    missing = {r[0]: r[1] for r in rows_of_duck(con, R.MISSING_REPORT_SQL, ["column_name", "missing"])}
-    for name, row in prof.items():
-        assert row["null_count"] == missing[name]
-        assert row["row_count"] - row["non_null"] == row["null_count"]
-    desc = {r[0]: r for r in rows_of_duck(con, R.DESCRIBE_NUMERIC_SQL,
-                                          ["column_name", "mean", "q25", "q50", "q75"])}
-    for name, (_, mean, q1, med, q3) in desc.items():
-        assert abs(prof[name]["median"] - med) <= 1e-6 * max(1, abs(med))
-        assert prof["TransactionId"]["mean"] is None
+    df = R.profile_transactions(spark, folder)
+    got = {r["column_name"]: r.asDict() for r in df.collect()}
+    types = {r[0]: r[1].lower() for r in con.sql("DESCRIBE transactions").fetchall()}
+    assert set(got) == set(types)
+    for name, row in got.items():
+        numeric = types[name] != "varchar"
+        x = f"CASE WHEN isnan({name}) THEN NULL ELSE {name} END" if types[name] == "double" else name
+        rows, present, distinct = con.sql(f"SELECT count(*), count({x}), count(DISTINCT {x}) FROM transactions").fetchall()[0]
+        assert row["data_type"] == {"varchar": "string", "integer": "int"}.get(types[name], types[name])
+        assert (row["row_count"], row["non_null"], row["null_count"], row["distinct_count"]) == (
+            rows, present, rows - present, distinct)
+        assert row["null_percent"] == pytest.approx(100 * (rows - present) / rows)
+        measures = ("mean", "stddev", "min", "q1", "median", "q3", "max")
+        if not numeric:
+            assert all(row[m] is None for m in measures)
+            continue
+        want = con.sql(f"SELECT avg(x), stddev_samp(x), min(x), quantile_cont(x, 0.25), quantile_cont(x, 0.5),"
+                       f" quantile_cont(x, 0.75), max(x) FROM (SELECT CAST({x} AS DOUBLE) AS x FROM transactions)").fetchall()[0]
+        assert [row[m] for m in measures] == pytest.approx(list(want), rel=1e-7, abs=1e-7), name
+
+
+def test_approx_outlier_figures_follow_from_its_quartiles(spark, dataset):
+    folder, con = dataset
+    rows = R.approx_outlier_summary(spark, folder).collect()
+    assert len(rows) == 5
+    for r in rows:
+        c = r["column_name"]
+        x = f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END" if c in ("Amount", "Value") else c
+        low, high = r["q1"] - 1.5 * (r["q3"] - r["q1"]), r["q3"] + 1.5 * (r["q3"] - r["q1"])
+        assert (r["iqr"], r["lower_fence"], r["upper_fence"]) == pytest.approx((r["q3"] - r["q1"], low, high))
+        n, outside, least, most, below1, upto1, below3, upto3 = con.sql(
+            f"SELECT count(x), count(*) FILTER (x < {low} OR x > {high}), min(x) FILTER (x >= {low}),"
+            f" max(x) FILTER (x <= {high}), count(*) FILTER (x < {r['q1']}), count(*) FILTER (x <= {r['q1']}),"
+            f" count(*) FILTER (x < {r['q3']}), count(*) FILTER (x <= {r['q3']})"
+            f" FROM (SELECT CAST({x} AS DOUBLE) AS x FROM transactions)").fetchall()[0]
+        assert (r["outliers"], r["whisker_low"], r["whisker_high"]) == (outside, least, most)
+        assert below1 - 0.01 * n <= 0.25 * n <= upto1 + 0.01 * n + 1
+        assert below3 - 0.01 * n <= 0.75 * n <= upto3 + 0.01 * n + 1
 
 
 def test_column_roles(spark, dataset):
