@@ -15,7 +15,12 @@ from pyspark.sql import DataFrame
 from riskweave.llm.common import map_rows
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("head script style template noscript iframe object svg math canvas audio video datalist".split())
+HIDDEN = frozenset("head title script style template noscript iframe object canvas audio video datalist".split())
+#: Tags that leave a head open; any other, and text, ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+#: Parts of drawings and formulas that describe or define and are not shown where they stand.
+UNDRAWN = {"svg": frozenset("desc defs metadata symbol clippath mask marker pattern".split()),
+           "math": frozenset("annotation annotation-xml mphantom".split())}
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 BLOCKS = PARAGRAPHS | frozenset(
     "address article aside body center dd details dialog div dt fieldset figcaption footer form header html legend li main "
@@ -33,13 +38,15 @@ _UNSEEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidde
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children")
+    __slots__ = ("tag", "attrs", "children", "within")
 
-    def __init__(self, tag: str, attrs: dict[str, str | None]):
+    def __init__(self, tag: str, attrs: dict[str, str | None], within: str = ""):
         self.tag, self.attrs, self.children = tag, attrs, []
+        self.within = tag if tag in UNDRAWN else "" if tag == "foreignobject" else within  # svg, math or neither
 
     def hidden(self) -> bool:
         return (self.tag in HIDDEN or "hidden" in self.attrs or bool(_UNSEEN.search(self.attrs.get("style") or ""))
+                or self.tag in UNDRAWN.get(self.within, ()) or self.within == "svg" and self.attrs.get("display") == "none"
                 or self.tag == "input" or self.tag == "dialog" and "open" not in self.attrs)
 
 
@@ -64,9 +71,9 @@ class TreeBuilder(HTMLParser):
             self._close(*IMPLIED_ENDS[tag])
         elif tag in BLOCKS:
             self._close(("p",), ("td", "th", "table", "button", "caption"))
-        if tag in BLOCKS and self.open[-1].tag == "head":
+        if tag not in IN_HEAD and self.open[-1].tag == "head":
             self.open.pop()
-        node = Node(tag, dict(attrs))
+        node = Node(tag, dict(attrs), self.open[-1].within)
         self.open[-1].children.append(node)
         if tag not in VOID and len(self.open) < DEEPEST:
             self.open.append(node)
@@ -80,6 +87,8 @@ class TreeBuilder(HTMLParser):
                         else ("td", "th", "table"))
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and _GAP.sub("", data):
+            self.open.pop()
         self.open[-1].children.append(data)
 
 
@@ -143,6 +152,8 @@ def render(html: str | None) -> str:
             elif not child.hidden():
                 if tag in BLOCKS:
                     flow.gap(2 if tag in PARAGRAPHS and not lists else 1)
+                elif tag == "text" and child.within == "svg":  # labels stand apart
+                    flow.space = True
                 if tag in ("ul", "ol"):
                     lists.append([tag, 0, flow.indent])
                 elif tag == "li":
@@ -176,6 +187,8 @@ def render(html: str | None) -> str:
             flow.indent = lists.pop()[2]
         if tag in BLOCKS:
             flow.gap(2 if tag in PARAGRAPHS and not lists else 1)
+        elif tag == "text" and node.within == "svg":
+            flow.space = True
     return flows[0].text().strip("\n")
 
 

@@ -19,6 +19,10 @@ CASES = {
     "<pre>  keep\n   this</pre>": "  keep\n   this",
     "<template>no</template><noscript>no</noscript>text<!-- no -->": "text",
     "</p></td></li>stray": "stray",
+    "sales <svg><title>no</title><defs><text>no</text></defs><g><text>Jan</text><text>Feb</text></g></svg>": "sales Jan Feb",
+    "<math><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow><annotation>no</annotation></semantics></math>": "a=2",
+    "<head><title>no</title> early <b>bold</b><p>block": "early bold\n\nblock",
+    "<html><head><meta charset=utf-8><title>no</title><a href=x>link<div>inside</div></a>": "link\ninside",
     "": "",
 }
 
