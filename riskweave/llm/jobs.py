@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm import (html_text, overlap, passages, personal_data, pieces, quality, ring, simhash, toxicity,
-                           warc)
+from riskweave.llm import (html_text, licenses, overlap, passages, personal_data, pieces, quality, ring, simhash,
+                           survival, toxicity, warc)
 from riskweave.session import job_dir
 from riskweave.sources.tables import read_table
 
@@ -101,3 +101,38 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return found.select("doc_id", *[count(k) for k in personal_data.KINDS],
                         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+#: Filters of the interaction audit: the condition under which a document fails each.
+AUDITED_FILTERS = {
+    "A": "n_words < 200",
+    "B": "100 * n_distinct < 50 * n_words",
+    "C": "100 * n_capitals > 2 * n_chars",
+    "D": "n_symbols > 0",
+    "E": "is_copy",
+}
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source, what each of five filters removes at each step of all their orders."""
+    measured = survival.measure_texts(read_table(spark, tables_dir, "documents"), keep=["source"])
+    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    counts = survival.subset_survivors(
+        measured.join(labels, "doc_id", "left"), F.coalesce("source", F.lit("")),
+        [F.expr(c) for c in AUDITED_FILTERS.values()], {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")})
+    return survival.interaction_report(counts, list(AUDITED_FILTERS))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses and rights notices of every document, and where the standard phrases stand."""
+    found = licenses.find_licenses(read_table(spark, tables_dir, "documents"))
+    base = F.filter("found", lambda x: x["always"])
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda x: x["label"]))), ",")
+
+    starts = F.transform(base, lambda x: x["first"])
+    return found.select("doc_id", "n_words", F.size(base).cast("long").alias("n_base"),
+                        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+                        labels(base).alias("base_labels"), labels(F.col("found")).alias("labels"), "score")
