@@ -4,11 +4,11 @@ Every window of a fixed number of words gets a Rabin-Karp hash, and Spark counts
 the hashes over the whole corpus. All words of windows whose hash occurs again,
 in any text, are removed; overlapping windows merge into maximal intervals.
 
-The windows of a text outnumber everything else here, so they travel packed: a
-task puts the hashes it has found into one binary value for each of many hash
-ranges. Windows that repeat within the task's own batch are known to be repeated
-at once, and only one of them is sent on. A hot passage therefore sends a value
-per batch, not per copy.
+The windows of a text outnumber everything else here, so they travel packed.
+Texts are dealt into groups of a few megabytes. A group sends the distinct hashes
+of its windows in one binary value for each hash range, and gets back, for each
+value sent, those that the corpus holds more than once. A hot passage therefore
+sends one hash per group, not per copy.
 """
 
 from __future__ import annotations
@@ -21,12 +21,16 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from riskweave.llm.common import map_rows, slices
 from riskweave.session import ship_package
 
+GROUP_BYTES = 8 << 20  # text of a group, about
+RANGE_BYTES = 16 << 20  # text whose windows one hash range takes, about
+LEAST_RANGES = 1024
+
 BASE = np.uint64(0x9E3779B97F4A7C15)  # odd, so that it has an inverse modulo 2^64
-INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+SECOND = np.uint64(0xD6E8FEB86659FD93)
 _POWERS: dict[np.uint64, np.ndarray] = {}
 
 
@@ -42,137 +46,112 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return have[:n]
 
 
-def window_hashes(words: list[bytes], size: int) -> np.ndarray:
-    """Rabin-Karp hash of every run of ``size`` words, by differences of prefix sums modulo 2^64."""
-    n = len(words)
-    if n < size:
-        return np.empty(0, np.uint64)
-    codes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, n)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * _powers(BASE, n), dtype=np.uint64)))
-    return (sums[size:] - sums[:-size]) * _powers(INVERSE, n - size + 1)
+def word_codes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-PACKED = "bucket int, n int, hashes binary, again binary, ids binary, starts binary"
+def window_hashes(codes: np.ndarray, size: int, base: np.uint64 = BASE) -> np.ndarray:
+    """Rabin-Karp hash of every run of ``size`` word codes, by differences of prefix sums modulo 2^64."""
+    n = len(codes)
+    if n < size:
+        return np.empty(0, np.uint64)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * _powers(base, n), dtype=np.uint64)))
+    inverse = np.uint64(pow(int(base), -1, 1 << 64))
+    return (sums[size:] - sums[:-size]) * _powers(inverse, n - size + 1)
 
 
-def _small(values: np.ndarray) -> bytes:
-    """Non-negative integers, packed as narrow as the largest allows."""
-    return values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes()
+def _narrow(values: np.ndarray, width: int) -> bytes:
+    """The lowest ``width`` bytes of each number."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
 
 
-def _wide(packed: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(packed, f"u{len(packed) // n}" if n else "u1").astype(np.int64)
+def _wide(packed: bytes, width: int, top: int = 0) -> np.ndarray:
+    """Numbers from their lowest ``width`` bytes; ``top`` is the highest byte."""
+    out = np.zeros((len(packed) // width, 8), np.uint8)
+    out[:, 7] = top
+    out[:, :width] = np.frombuffer(packed, np.uint8).reshape(-1, width)
+    return out.view("<u8").ravel()
 
 
-def _short(hashes: np.ndarray) -> bytes:
-    """Seven bytes of each hash; the bucket number holds the eighth."""
-    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :7].tobytes()
+#: Hashes without their highest byte, which the range holds; three bytes of a second hash; whether each came twice.
+PACKED = "text_group long, hash_range long, hashes binary, checks binary, twice binary"
 
 
-def _long(packed: bytes, top: int) -> np.ndarray:
-    out = np.full((len(packed) // 7, 8), top, np.uint8)
-    out[:, :7] = np.frombuffer(packed, np.uint8).reshape(-1, 7)
-    return out.view("<u8").ravel()
+def _pack(size: int, ranges: int):
+    """Per group of texts, the distinct hashes of its windows by hash range. Rows arrive in order of their group."""
+    shift = np.uint64(65 - ranges.bit_length())
+
+    def packed(group: int, texts: list[bytes]) -> pa.RecordBatch:
+        codes = [word_codes(text.split()) for text in texts]
+        hashes = np.concatenate([window_hashes(c, size) for c in codes])
+        checks = np.concatenate([window_hashes(c, size, SECOND) for c in codes]) & np.uint64(0xFFFFFF)
+        order = np.lexsort((checks, hashes))
+        hashes, checks = hashes[order], checks[order]
+        new = np.ones(len(hashes), bool)
+        new[1:] = (hashes[1:] != hashes[:-1]) | (checks[1:] != checks[:-1])
+        at = np.flatnonzero(new)
+        twice = np.diff(at, append=len(hashes)) > 1
+        hashes, checks = hashes[at], checks[at]
+        found, cuts = np.unique(hashes >> shift, return_index=True)
+        rows = [(group, r, _narrow(hashes[lo:hi], 7), _narrow(checks[lo:hi], 3), np.packbits(twice[lo:hi]).tobytes())
+                for r, lo, hi in zip(found.tolist(), cuts.tolist(), [*cuts[1:].tolist(), len(hashes)])]
+        types = [pa.int64()] * 2 + [pa.binary()] * 3
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)],
+                                          names=["text_group", "hash_range", "hashes", "checks", "twice"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, texts = None, []
+        for batch in batches:
+            for own, text in zip(batch.column("text_group").to_pylist(), batch.column("text")):
+                if own != group:
+                    if texts:
+                        yield packed(group, texts)
+                    group, texts = own, []
+                if text.is_valid:
+                    texts.append(text.as_py())
+        if texts:
+            yield packed(group, texts)
 
-def _row(bucket: int, hashes: np.ndarray, again: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple:
-    """One packed row; ids ascend and are stored as gaps, the first as it is in front."""
-    first = int(ids[0]) if len(ids) else 0
-    return (bucket, len(ids), _short(hashes), _short(again),
-            first.to_bytes(8, "little", signed=True) + _small(np.diff(ids, prepend=first)), _small(starts))
+    return run
 
 
-def _pack(size: int, ranges: int):
-    """Hash the windows of a batch of (id, text) and deal them into hash ranges."""
+def _count(ranges: int):
+    """Per packed row, the hashes that the corpus holds more than once. Rows arrive in order of their range."""
+
+    def repeated(top: int, rows: list[tuple]) -> pa.RecordBatch:
+        hashes = [_wide(r[1], 7, top) for r in rows]
+        sizes = [len(h) for h in hashes]
+        twice = np.concatenate([np.unpackbits(np.frombuffer(r[3], np.uint8), count=n) for r, n in zip(rows, sizes)]) == 1
+        every, checks = np.concatenate(hashes), np.concatenate([_wide(r[2], 3) for r in rows])
+        order = np.lexsort((checks, every))
+        a, b = every[order], checks[order]
+        same = (a[1:] == a[:-1]) & (b[1:] == b[:-1])
+        twice[order[1:][same]] = True
+        twice[order[:-1][same]] = True
+        cuts = np.cumsum([0, *sizes])
+        back = [(row[0], h[twice[lo:hi]].tobytes()) for row, h, lo, hi in zip(rows, hashes, cuts, cuts[1:]) if twice[lo:hi].any()]
+        return pa.RecordBatch.from_arrays([pa.array([x[0] for x in back], pa.int64()), pa.array([x[1] for x in back], pa.binary())],
+                                          names=["text_group", "repeated"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, rows = None, []
         for batch in batches:
-            for part in slices(batch):
-                ids = part.column(0).to_numpy(zero_copy_only=False)
-                order = np.argsort(ids)
-                texts = part.column(1).take(pa.array(order)).to_pylist()
-                found = [window_hashes((text or b"").split(), size) for text in texts]
-                counts = [len(h) for h in found]
-                if not sum(counts):
-                    continue
-                ids = np.repeat(ids[order], counts)
-                starts = np.concatenate([np.arange(n, dtype=np.int32) for n in counts])
-                hashes = np.concatenate(found)
-                order = np.argsort(hashes, kind="stable")
-                same = hashes[order[1:]] == hashes[order[:-1]]
-                again, later = np.zeros(len(hashes), bool), np.zeros(len(hashes), bool)
-                later[order[1:][same]] = True
-                again[order[:-1][same]] = True
-                first = again & ~later  # one of each hash that came more than once here
-                again |= later
-                own = np.flatnonzero(~again)  # came once here: waits for the count over all batches
-                shift = np.uint64(65 - ranges.bit_length())
-                own_bucket = (hashes[own] >> shift).astype(np.uint16)
-                order = np.argsort(own_bucket, kind="stable")
-                own, own_bucket = own[order], own_bucket[order]
-                known = np.sort(hashes[first])
-                every = np.arange(1, ranges)
-                cuts = [0, *np.searchsorted(own_bucket, every).tolist(), len(own)]
-                known_cuts = [0, *np.searchsorted((known >> shift), every.astype(np.uint64)).tolist(), len(known)]
-                rows = [_row(b, hashes[i], known[known_cuts[b]:known_cuts[b + 1]], ids[i], starts[i])
-                        for b in range(ranges) if len(i := own[cuts[b]:cuts[b + 1]])
-                        or known_cuts[b] < known_cuts[b + 1]]
-                if again.any():  # their verdict stands already and passes through any range unchanged
-                    none = np.empty(0, np.uint64)
-                    rows.append(_row(-1 - int(ids[0]) % ranges, none, none, ids[again], starts[again]))
-                types = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                                 names=["bucket", "n", "hashes", "again", "ids", "starts"])
+            for group, own, *packed in zip(*(c.to_pylist() for c in batch.columns)):
+                if own != at:
+                    if rows:
+                        yield repeated(at * 256 // ranges, rows)
+                    at, rows = own, []
+                rows.append((group, *packed))
+        if rows:
+            yield repeated(at * 256 // ranges, rows)
 
     return run
 
 
-def _by_id(ids: np.ndarray, starts: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """Per document, its window starts as packed integers."""
-    order = np.argsort(ids, kind="stable")
-    ids, starts = ids[order], starts[order].astype(np.int32)
-    cuts = np.flatnonzero(np.diff(ids)) + 1
-    for lo, hi in zip([0, *cuts.tolist()], [*cuts.tolist(), len(ids)]):
-        if lo < hi:
-            yield int(ids[lo]), starts[lo:hi].tobytes()
-
-
-def _count(batches: Iterator[pa.RecordBatch], ranges: int) -> Iterator[pa.RecordBatch]:
-    """Some hash ranges of the whole corpus: name the windows whose hash came more than once."""
-    hashes, ids, starts, out = [], [], [], []
-    for batch in batches:
-        for bucket, n, own, again, gaps, at in zip(*(c.to_pylist() for c in batch.columns)):
-            rows = _wide(gaps[8:], n).cumsum() + int.from_bytes(gaps[:8], "little", signed=True)
-            at = _wide(at, n)
-            if bucket < 0:
-                out += _by_id(rows, at)
-                continue
-            top = bucket * 256 // ranges
-            repeated = _long(again, top)
-            hashes += [_long(own, top), repeated, repeated]
-            ids += [rows, np.zeros(2 * len(repeated), np.int64)]
-            starts += [at, np.full(2 * len(repeated), -1)]
-    if hashes:
-        hashes, ids, starts = np.concatenate(hashes), np.concatenate(ids), np.concatenate(starts)
-        order = np.argsort(hashes, kind="stable")
-        same = hashes[order[1:]] == hashes[order[:-1]]
-        again = np.zeros(len(hashes), bool)
-        again[order[1:][same]] = True
-        again[order[:-1][same]] = True
-        again &= starts >= 0
-        out += _by_id(ids[again], starts[again])
-    for at in range(0, len(out), 20_000):
-        found, packed = zip(*out[at:at + 20_000])
-        yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(packed, pa.binary())],
-                                         names=["id", "starts"])
-
-
-def removal(text: bytes | None, found: list[bytes] | None, size: int) -> tuple[int, int, list[dict], bytes]:
-    """Words, removed words, maximal removal intervals [first, last) in words, and the text that is left."""
-    words = (text or b"").split()
-    if not found:
-        return len(words), 0, [], b" ".join(words)
-    starts = np.unique(np.concatenate([np.frombuffer(f, np.int32) for f in found]))
+def removal(words: list[bytes], starts: np.ndarray, size: int) -> tuple[int, list[dict], bytes]:
+    """Removed words, maximal removal intervals [first, last) in words, and the text that is left."""
+    if not len(starts):
+        return 0, [], b" ".join(words)
     breaks = np.flatnonzero(starts[1:] > starts[:-1] + size)
     lows = starts[np.concatenate(([0], breaks + 1))].tolist()
     highs = (starts[np.concatenate((breaks, [len(starts) - 1]))] + size).tolist()
@@ -181,38 +160,59 @@ def removal(text: bytes | None, found: list[bytes] | None, size: int) -> tuple[i
         kept += words[at:lo]
         at = hi
     kept += words[at:]
-    return len(words), len(words) - len(kept), [{"first": a, "last": b} for a, b in zip(lows, highs)], b" ".join(kept)
+    return len(words) - len(kept), [{"first": a, "last": b} for a, b in zip(lows, highs)], b" ".join(kept)
+
+
+def _cut(size: int, names: list[str]):
+    """The texts of a group without their repeated windows."""
+
+    def run(texts: pa.Table, verdicts: pa.Table) -> pa.Table:
+        found = [np.frombuffer(x, np.uint64) for x in verdicts.column("repeated").to_pylist()]
+        known = np.unique(np.concatenate(found)) if found else np.empty(0, np.uint64)
+        rows = []
+        for text in texts.column("text"):
+            words = (text.as_py() or b"").split()
+            starts = np.empty(0, np.int64)
+            if len(known) and len(words) >= size:
+                hashes = window_hashes(word_codes(words), size)
+                place = np.searchsorted(known, hashes)
+                starts = np.flatnonzero(known[np.minimum(place, len(known) - 1)] == hashes)
+            gone, spans, left = removal(words, starts, size)
+            rows.append((len(words), gone, spans, left.decode("utf-8", "replace"), hashlib.sha256(left).hexdigest()))
+        span = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
+        types = [pa.int64(), pa.int64(), span, pa.string(), pa.string()]
+        return pa.table([texts.column("own_id"), *[pa.array([r[i] for r in rows], t) for i, t in enumerate(types)]], names=names)
+
+    return run
 
 
 def remove_repeated_passages(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             window_words: int = 35, hash_ranges: int = 1024) -> DataFrame:
+                             window_words: int = 35) -> DataFrame:
     """Remove every word covered by a window of words that also starts elsewhere in the corpus.
 
-    ``id_col`` holds integers; rows that share one must have equal texts, and
-    rows without one are told apart by their texts. Words are runs
-    without ASCII white space, compared unchanged; a null or empty text has
-    none, and texts shorter than a window lose nothing. Elsewhere includes the
-    same text; of equal texts, all lose the words, none is kept as original.
+    Words are runs without ASCII white space, compared unchanged; a null or
+    empty text has none, and texts shorter than a window lose nothing. Elsewhere
+    includes the same text; of equal texts, all lose the words, none is kept as
+    original. Ids may be of any type, missing or shared: every row is judged by
+    its own text.
 
     Returns per row: the id, ``n_words``, ``n_removed``, ``removed`` (maximal
     intervals of word positions), ``kept_text`` (words left, one space apart)
-    and ``kept_sha256``. Other columns are ignored.
-    ``hash_ranges``, a power of two from 256 to 65,536, bounds what one task
-    counts; raise it with the shuffle partitions at many terabytes. Two different windows share a 64-bit hash with a chance of 1 in 2^64.
+    and ``kept_sha256``. Other columns are ignored. Windows count as equal if 88
+    bits of two hashes agree.
     """
     ship_package(df.sparkSession)
     own, text = F.col(f"`{id_col}`"), F.col(f"`{text_col}`")
-    texts = df.select(F.coalesce(own.cast("long"), F.xxhash64(text)).alias("id"), own.alias("own_id"), text.alias("text"))
-    packed = texts.select("id", F.col("text").cast("binary")).mapInArrow(_pack(window_words, hash_ranges), PACKED)
-    found = (packed.repartition(F.when(F.col("bucket") < 0, -F.col("bucket") - 1).otherwise(F.col("bucket")))
-             .mapInArrow(lambda batches: _count(batches, hash_ranges), "id long, starts binary")
-             .groupBy("id").agg(F.collect_list("starts").alias("found")))
-    joined = texts.join(found, "id", "left").drop("id")
-    out = map_rows(joined, ["text", "found"], lambda text, found: _digest(removal(text, found, window_words)),
-                   "n_words long, n_removed long, removed array<struct<first:long,last:long>>, kept_text string,"
-                   " kept_sha256 string", keep=["own_id"])
-    return out.withColumnRenamed("own_id", id_col)
-
-
-def _digest(row: tuple) -> tuple:
-    return *row[:3], row[3].decode("utf-8", "replace"), hashlib.sha256(row[3]).hexdigest()
+    total = df.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
+    ranges = max(LEAST_RANGES, 1 << (total // RANGE_BYTES).bit_length())
+    group = F.pmod(F.xxhash64(own, text), F.lit(total // GROUP_BYTES + 1))
+    # both the counting and the removal read this one shuffle
+    texts = df.select(own.alias("own_id"), text.cast("binary").alias("text"), group.alias("text_group")).repartition("text_group")
+    packed = texts.sortWithinPartitions("text_group").mapInArrow(_pack(window_words, ranges), PACKED)
+    verdicts = (packed.repartition("hash_range").sortWithinPartitions("hash_range")
+                .mapInArrow(_count(ranges), "text_group long, repeated binary"))
+    made = StructType.fromDDL("n_words long, n_removed long, removed array<struct<first:long,last:long>>,"
+                              " kept_text string, kept_sha256 string")
+    out = StructType([*texts.select("own_id").schema, *made])
+    cut = texts.groupBy("text_group").cogroup(verdicts.groupBy("text_group")).applyInArrow(_cut(window_words, out.names), out)
+    return cut.withColumnRenamed("own_id", id_col)

@@ -37,7 +37,8 @@ def test_given_documents(spark, name):
 def test_odd_texts(documents):
     shared = "the same four words"
     texts = [None, "", "few", f"{shared} here", f"there {shared}", "la la la la la la", f"{shared} {shared} twice", "A b c d", "a b c d",
-             " ".join(map(str, range(50_000))) + f" {shared}", "q r s t", (10, "q r s t"), (None, "u v w x"), (None, "u v w x y"), (None, None)]
+             " ".join(map(str, range(50_000))) + f" {shared}", "q r s t", (10, "q r s t"), (None, "u v w x"), (None, "u v w x y"), (None, None),
+             (10, "only here stands this"), (11, "z z z z"), (11, "z z z z")]
     df = documents(texts)
     got = passages.remove_repeated_passages(df, window_words=4)
     assert found(got) == plain_removal([tuple(r) for r in df.select("doc_id", "text").collect()], 4)
