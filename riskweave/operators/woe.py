@@ -35,7 +35,7 @@ def category_text(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit(MISSING))
 
 
-def _shares(counts: DataFrame, group: Sequence[str]) -> DataFrame:
+def _shares(counts: DataFrame, group: Sequence[str], good_over_bad: bool = False, smoothing: float = 0.0) -> DataFrame:
     """Add shares, woe and iv_part to (group..., count, events, non_events) rows.
 
     Per-group totals are a separate small aggregate (one row per variable)
@@ -43,24 +43,31 @@ def _shares(counts: DataFrame, group: Sequence[str]) -> DataFrame:
     gathered into one task as a window over the variable would.
     """
     group = list(group)
-    totals = counts.groupBy(*group).agg(F.sum("events").alias("_te"), F.sum("non_events").alias("_tn"))
+    more = F.lit(float(smoothing)) * F.count(F.lit(1))
+    totals = counts.groupBy(*group).agg((F.sum("events") + more).alias("_te"), (F.sum("non_events") + more).alias("_tn"))
     out = counts.join(F.broadcast(totals), group)
-    es = F.when(F.col("_te") > 0, F.col("events") / F.col("_te")).otherwise(F.lit(0.0))
-    ns = F.when(F.col("_tn") > 0, F.col("non_events") / F.col("_tn")).otherwise(F.lit(0.0))
+    es = F.when(F.col("_te") > 0, (F.col("events") + smoothing) / F.col("_te")).otherwise(F.lit(0.0))
+    ns = F.when(F.col("_tn") > 0, (F.col("non_events") + smoothing) / F.col("_tn")).otherwise(F.lit(0.0))
     out = out.select(*[c for c in out.columns if c not in ("_te", "_tn")],
                      es.alias("event_share"), ns.alias("non_event_share"))
-    woe = F.when((F.col("events") > 0) & (F.col("non_events") > 0),
-                 F.log(F.col("event_share") / F.col("non_event_share"))).otherwise(F.lit(0.0))
+    over, under = ("non_event_share", "event_share") if good_over_bad else ("event_share", "non_event_share")
+    woe = F.when((F.col("event_share") > 0) & (F.col("non_event_share") > 0),
+                 F.log(F.col(over) / F.col(under))).otherwise(F.lit(0.0))
     out = out.withColumn("woe", woe)
-    return out.withColumn("iv_part", (F.col("event_share") - F.col("non_event_share")) * F.col("woe"))
+    return out.withColumn("iv_part", (F.col(over) - F.col(under)) * F.col("woe"))
 
 
-def woe_table(df: DataFrame, variables: Sequence[str], target: str) -> DataFrame:
+def woe_table(df: DataFrame, variables: Sequence[str], target: str, good_over_bad: bool = False,
+              smoothing: float = 0.0) -> DataFrame:
     """Counts, rates, shares, woe and iv_part per (variable, category).
 
     One scan: the variables are exploded into (variable, category) pairs and
     counted with a partial aggregate. Per-variable totals are windows over the
     small counted table. Rows with a null target count in ``count`` only.
+
+    ``good_over_bad`` turns the sign of woe round. ``smoothing`` is added to the
+    events and to the non-events of every category before the shares are taken,
+    so that a category without either gets a finite woe of its own, not 0.
     """
     y = F.col(target)
     pairs = F.array(*[F.struct(F.lit(v).alias("variable"), category_text(F.col(v)).alias("category"))
@@ -72,7 +79,7 @@ def woe_table(df: DataFrame, variables: Sequence[str], target: str) -> DataFrame
         F.count_if(F.col("_y") == 0).cast("bigint").alias("non_events"))
     counts = counts.select("*", (F.col("events") / F.col("count")).alias("event_rate"),
                            (F.col("non_events") / F.col("count")).alias("non_event_rate"))
-    return _shares(counts, ["variable"]).select(*WOE_COLUMNS)
+    return _shares(counts, ["variable"], good_over_bad, smoothing).select(*WOE_COLUMNS)
 
 
 def information_value(woe: DataFrame, variables: Sequence[str]) -> DataFrame:

@@ -1,107 +1,143 @@
-"""Feature stages: fit on one period, save, apply unchanged to another.
-
-Stages, in order: parse the event time and add its UTC date parts; attach
-per-customer aggregates computed from the rows being transformed; replace
-numeric nulls by the fitted mean and standardise with the fitted population
-deviation; encode the categorical columns by fitted Weight of Evidence (with a
-target) or fitted one-hot vocabularies (without one). Row and customer keys
-pass through unencoded.
-
-The fitted state is a folder of small Parquet tables: one row of numeric
-statistics, the WoE table or the vocabularies, and a one-row description.
-Applying reads only that folder; nothing is refitted.
+"""Feature tables: fit stages on one period, save them, apply them unchanged to another.
+
+Stages, in order: UTC date parts of the time column; aggregates per group
+computed from the rows being transformed; numeric nulls replaced by the fitted
+mean and values standardised by the fitted population deviation; categorical
+columns encoded by Weight of Evidence (with a target), one-hot maps (without
+one) or an encoder of the caller's. Key columns pass through.
+
+A :class:`FeatureSpec` names the columns of a table, so the stages serve any
+schema; :func:`spec_from_types` derives one from the column types. The fitted
+state is a folder with a Spark ML pipeline model and the spec. Applying reads
+only that folder; nothing is refitted.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave import schema as S
 from riskweave.functions.parsing import parse_iso_utc
-from riskweave.functions.scalar import utc_date_parts
-from riskweave.operators import aggregates as A
-from riskweave.operators import transforms as TR
 from riskweave.operators import woe as W
+from riskweave.operators.profile import is_numeric
+from riskweave.operators.stages import GroupAggregates, OneHotMaps, ScaledNumerics, TimeParts, WoeEncoder, WoeEncoderModel
 from riskweave.session import job_dir
 from riskweave.sources import fs
 from riskweave.sources.tables import read_transactions
 
-NUMERIC_FEATURES = ["Amount", "Value", *S.DATE_PARTS, *S.AGGREGATE_COLUMNS]
-CATEGORICAL_FEATURES = list(S.WOE_VARIABLES)
+#: Makes the categorical stage from the columns to encode and the target (or None).
+Encoder = Callable[[list[str], str | None], Estimator]
+
+
+@dataclass(frozen=True)
+class FeatureSpec:
+    """What each column of a table is for. ``numeric`` holds the table's own columns; date parts and
+    aggregates are added to them."""
+    keys: Sequence[str]
+    numeric: Sequence[str]
+    categorical: Sequence[str]
+    time: str | None = None
+    group: str | None = None
+    amount: str | None = None
+
+    @property
+    def made(self) -> list[str]:
+        return [*(S.DATE_PARTS if self.time else []), *(S.AGGREGATE_COLUMNS if self.group else [])]
+
+    @property
+    def numeric_features(self) -> list[str]:
+        return [*self.numeric, *self.made]
+
+
+TRANSACTIONS = FeatureSpec(keys=[S.ROW_KEY, S.CUSTOMER_KEY], numeric=["Amount", "Value"], categorical=S.WOE_VARIABLES,
+                           time=S.EVENT_TIME, group=S.CUSTOMER_KEY, amount=S.AMOUNT)
+NUMERIC_FEATURES = TRANSACTIONS.numeric_features
+CATEGORICAL_FEATURES = list(TRANSACTIONS.categorical)
 FEATURE_COLUMNS = [*NUMERIC_FEATURES, *CATEGORICAL_FEATURES]
-KEYS = [S.ROW_KEY, S.CUSTOMER_KEY]
+KEYS = list(TRANSACTIONS.keys)
 
 
-def base_features(tx: DataFrame) -> DataFrame:
-    """Raw rows plus UTC date parts (as doubles) and the customer aggregates of these rows."""
-    timed = tx.withColumn("start_time", parse_iso_utc(S.EVENT_TIME))
-    timed = timed.withColumns({k: v.cast("double") for k, v in utc_date_parts("start_time").items()})
-    aggs = A.customer_aggregates(tx).withColumn("trans_count", F.col("trans_count").cast("double"))
-    return A.attach_customer_aggregates(timed, aggs)
+def spec_from_types(df: DataFrame, keys: Sequence[str], time: str | None = None, group: str | None = None,
+                    amount: str | None = None, target: str | None = None) -> FeatureSpec:
+    """Roles by column type: numbers are numeric features, all else is categorical.
+
+    The keys, the group, the time and the target are no features. A column that
+    has the name of a feature made here is an error.
+    """
+    passed = [*keys, *([group] if group and group not in keys else [])]
+    rest = [f for f in df.schema.fields if f.name not in {*passed, time, target}]
+    spec = FeatureSpec(keys=passed, numeric=[f.name for f in rest if is_numeric(f.dataType)],
+                       categorical=[f.name for f in rest if not is_numeric(f.dataType)], time=time, group=group, amount=amount)
+    taken = sorted(set(spec.made) & set(df.columns))
+    if taken:
+        raise ValueError(f"columns {taken} have names of features that are added; rename them")
+    return spec
+
+
+def base_features(df: DataFrame, spec: FeatureSpec = TRANSACTIONS) -> DataFrame:
+    """Raw rows plus UTC date parts (as doubles) and the aggregates of these rows per group."""
+    if spec.time:
+        df = TimeParts(spec.time).transform(df)
+    return GroupAggregates(spec.group, spec.amount).transform(df) if spec.group else df
 
 
 class FeatureState:
-    """Paths of a saved feature state."""
+    """A saved feature state: ``<root>/stages`` and ``<root>/spec``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    @property
-    def stats_path(self) -> str:
-        return f"{self.root}/numeric_stats"
+    def spec(self) -> FeatureSpec:
+        if not fs.exists(self.spark, f"{self.root}/spec"):
+            raise LookupError(f"no saved feature state under {self.root}")
+        return FeatureSpec(**json.loads(fs.read_text(self.spark, f"{self.root}/spec")))
 
-    @property
-    def woe_path(self) -> str:
-        return f"{self.root}/woe_table"
+    def stages(self) -> PipelineModel:
+        """The fitted scaling and encoding stages."""
+        return PipelineModel.load(f"{self.root}/stages")
 
-    @property
-    def vocabulary_path(self) -> str:
-        return f"{self.root}/vocabulary"
+    def save(self, stages: PipelineModel, spec: FeatureSpec) -> FeatureState:
+        stages.write().save(f"{self.root}/stages")
+        fs.touch(self.spark, f"{self.root}/spec", json.dumps({k: list(v) if isinstance(v, (list, tuple)) else v
+                                                              for k, v in asdict(spec).items()}))
+        return self
 
-    @property
-    def meta_path(self) -> str:
-        return f"{self.root}/meta"
+    def copy_to(self, root: str) -> FeatureState:
+        return FeatureState(self.spark, root).save(self.stages(), self.spec())
 
-    def meta(self) -> dict:
-        if not fs.exists(self.spark, self.meta_path):
-            raise LookupError(f"no saved feature state under {self.root}")
-        return json.loads(self.spark.read.parquet(self.meta_path).first()["json"])
-
-
-def fit_features(tx: DataFrame, state_root: str, target: str | None = S.FRAUD_TARGET) -> FeatureState:
-    """Fit the stages on ``tx`` and save the state; WoE with a target, one-hot without."""
-    spark = tx.sparkSession
-    state = FeatureState(spark, state_root)
-    base = base_features(tx)
-    TR.numeric_stats(base, NUMERIC_FEATURES).write.parquet(state.stats_path)
-    if target is not None:
-        W.woe_table(base, CATEGORICAL_FEATURES, target).write.parquet(state.woe_path)
-        mode = "woe"
-    else:
-        pairs = F.array(*[F.struct(F.lit(c).alias("variable"), W.category_text(F.col(c)).alias("category"))
-                          for c in CATEGORICAL_FEATURES])
-        vocab = base.select(F.inline(pairs)).distinct()
-        vocab.write.parquet(state.vocabulary_path)
-        mode = "onehot"
-    meta = {"mode": mode, "target": target, "numeric": NUMERIC_FEATURES, "categorical": CATEGORICAL_FEATURES}
-    spark.createDataFrame([(json.dumps(meta),)], "json string").coalesce(1) \
-        .write.parquet(state.meta_path)
-    return state
-
-
-def apply_features(tx: DataFrame, state: FeatureState, keep: list[str] | None = None) -> DataFrame:
-    """Transform ``tx`` with a saved state; customer aggregates come from ``tx`` itself.
-
-    Output: TransactionId, CustomerId, the scaled numerics, the encoded
-    categoricals (a WoE double per variable, or a ``<variable>_onehot`` map
-    of 0/1 entries keyed ``<variable>_<category>``) and any ``keep`` columns
-    passed through unchanged.
+
+def standard_encoder(columns: list[str], target: str | None) -> Estimator:
+    """Weight of Evidence with a target, one-hot maps without one."""
+    return OneHotMaps(columns) if target is None else WoeEncoder(columns, target)
+
+
+def fit_prepared(base: DataFrame, state_root: str, target: str | None, spec: FeatureSpec = TRANSACTIONS,
+                 encoder: Encoder = standard_encoder) -> FeatureState:
+    """Fit scaling and encoding on rows that already carry all features, and save them."""
+    stages = Pipeline(stages=[ScaledNumerics(spec.numeric_features), encoder(list(spec.categorical), target)])
+    return FeatureState(base.sparkSession, state_root).save(stages.fit(base), spec)
+
+
+def fit_features(df: DataFrame, state_root: str, target: str | None = S.FRAUD_TARGET, spec: FeatureSpec = TRANSACTIONS,
+                 encoder: Encoder = standard_encoder) -> FeatureState:
+    """Fit all stages on ``df`` and save the state."""
+    return fit_prepared(base_features(df, spec), state_root, target, spec, encoder)
+
+
+def apply_features(df: DataFrame, state: FeatureState, keep: list[str] | None = None) -> DataFrame:
+    """Transform ``df`` with a saved state; the aggregates come from ``df`` itself.
+
+    Output: the keys, the scaled numerics, what the encoder makes of the
+    categoricals and any ``keep`` columns passed through unchanged.
     """
-    return encode_prepared(base_features(tx), state, keep)
+    return encode_prepared(base_features(df, state.spec()), state, keep)
 
 
 def encode_prepared(base: DataFrame, state: FeatureState, keep: list[str] | None = None) -> DataFrame:
@@ -110,45 +146,40 @@ def encode_prepared(base: DataFrame, state: FeatureState, keep: list[str] | None
     Used directly when the inputs do not come from raw transactions (for
     example scoring requests enriched with stored customer aggregates).
     """
-    spark = base.sparkSession
-    meta = state.meta()
-    keep = [c for c in (keep or []) if c in base.columns]
-    stats = spark.read.parquet(state.stats_path)
-    scaled = TR.standard_scale(base, meta["numeric"], stats)
-    if meta["mode"] == "woe":
-        woe = spark.read.parquet(state.woe_path)
-        encoded = W.woe_encode(scaled, meta["categorical"], woe)
-        return encoded.select(*KEYS, *meta["numeric"], *meta["categorical"], *keep)
-    vocab = spark.read.parquet(state.vocabulary_path)
-    columns = []
-    for var in meta["categorical"]:
-        fetched = vocab.where(F.col("variable") == var).collect()
-        values = sorted((r["category"] for r in fetched), key=lambda s: s.encode("utf-8"))
-        # One map per variable: category values that differ only in case or
-        # white space stay distinct, which wide columns could not guarantee.
-        columns.append(TR.indicator_map(W.category_text(F.col(var)), f"{var}_", values).alias(f"{var}_onehot"))
-    return scaled.select(*KEYS, *meta["numeric"], *columns, *keep)
+    spec = state.spec()
+    out = state.stages().transform(base)
+    encoded = [c for c in spec.categorical if c in out.columns] + [c for c in out.columns if c not in base.columns]
+    return out.select(*spec.keys, *spec.numeric_features, *encoded, *[c for c in keep or [] if c in base.columns])
+
+
+def feature_table(df: DataFrame, output_dir: str, spec: FeatureSpec, target: str | None,
+                  encoder: Encoder = standard_encoder) -> DataFrame:
+    """Fit the stages on ``df``, transform the same rows, and write everything below ``output_dir``.
+
+    ``features`` holds the table with the target, ``state`` what later rows
+    need; with Weight of Evidence also ``woe_table`` and ``iv_summary``.
+    """
+    spark = df.sparkSession
+    base = base_features(df, spec).checkpoint()  # read for the statistics, the encoder and the output
+    state = fit_prepared(base, f"{output_dir}/state", target, spec, encoder)
+    learnt = state.stages().stages[-1]
+    if isinstance(learnt, WoeEncoderModel):
+        learnt.table.write.parquet(f"{output_dir}/woe_table")
+        W.information_value(learnt.table, spec.categorical).write.parquet(f"{output_dir}/iv_summary")
+    encode_prepared(base, state, keep=[target] if target else None).write.parquet(f"{output_dir}/features")
+    return spark.read.parquet(f"{output_dir}/features")
 
 
 def feature_table_fit(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the stages without a target (one-hot categoricals) and write the feature table."""
     out = output_dir or job_dir(spark, "features", "fit_onehot", unique=True)
-    tx = read_transactions(spark, tables_dir)
-    state = fit_features(tx, f"{out}/state", target=None)
-    apply_features(tx, state).write.parquet(f"{out}/features")
-    return spark.read.parquet(f"{out}/features")
+    return feature_table(read_transactions(spark, tables_dir), out, TRANSACTIONS, target=None)
 
 
 def feature_table_fit_woe(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit with target FraudResult (WoE categoricals); write features, WoE table, IV and state."""
     out = output_dir or job_dir(spark, "features", "fit_woe", unique=True)
-    tx = read_transactions(spark, tables_dir)
-    state = fit_features(tx, f"{out}/state", target=S.FRAUD_TARGET)
-    woe = spark.read.parquet(state.woe_path)
-    woe.write.parquet(f"{out}/woe_table")
-    W.information_value(woe, CATEGORICAL_FEATURES).write.parquet(f"{out}/iv_summary")
-    apply_features(tx, state, keep=[S.FRAUD_TARGET]).write.parquet(f"{out}/features")
-    return spark.read.parquet(f"{out}/features")
+    return feature_table(read_transactions(spark, tables_dir), out, TRANSACTIONS, target=S.FRAUD_TARGET)
 
 
 def feature_table_apply(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

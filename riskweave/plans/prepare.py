@@ -16,10 +16,11 @@ from riskweave import schema as S
 from riskweave.functions.parsing import (
     integer_value, integral_code, parse_decimal, parse_iso_utc, parse_iso_utc_strict,
 )
-from riskweave.functions.scalar import clamp_log1p, utc_date_parts
+from riskweave.functions.scalar import clamp_log1p, nan_as_null, utc_date_parts
 from riskweave.operators import aggregates as A
 from riskweave.operators import transforms as TR
 from riskweave.operators import woe as W
+from riskweave.operators.history import history_features
 from riskweave.session import job_dir
 from riskweave.sources.csv import read_csv, write_csv
 from riskweave.sources.tables import read_feed, read_predictions, read_transactions
@@ -432,3 +433,22 @@ def encoded_export(spark: SparkSession, tables_dir: str, output_dir: str | None
     keep = [c for c in coded.columns if c not in ("CurrencyCode", "ProductCategory")]
     write_csv(coded.select(*keep), out)
     return spark.read.options(header="true", inferSchema="true", multiLine="true", escape='"').csv(out)
+
+
+def customer_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each transaction, what was known of its customer just before it; identical rows count once."""
+    tx = read_transactions(spark, tables_dir).withColumn(S.AMOUNT, nan_as_null(F.col(S.AMOUNT)))
+    once = tx.select(S.ROW_KEY, S.CUSTOMER_KEY, S.AMOUNT, parse_iso_utc(S.EVENT_TIME).alias("start_time")).distinct()
+    return history_features(once, S.CUSTOMER_KEY, F.col("start_time"), S.AMOUNT).drop(S.AMOUNT, "start_time")
+
+
+CUSTOMER_HISTORY_FEATURES_SQL = f"""
+WITH t AS (SELECT DISTINCT TransactionId, CustomerId, CASE WHEN isnan(Amount) THEN NULL ELSE Amount END AS a,
+                  {DUCK_PARSE_TIME.format(c="TransactionStartTime")} AS st FROM transactions),
+h AS (SELECT *, sum(a) OVER w AS s, avg(a) OVER w AS m, count(a) OVER w AS n, stddev_samp(a) OVER w AS d, max(st) OVER w AS l
+      FROM t WHERE CustomerId IS NOT NULL AND st IS NOT NULL
+      WINDOW w AS (PARTITION BY CustomerId ORDER BY st RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING))
+SELECT TransactionId, CustomerId, coalesce(s, 0) AS total_amount, m AS avg_amount, n AS trans_count, coalesce(d, 0) AS std_amount,
+       CAST(floor((epoch_us(st) - epoch_us(l)) / 1000000) AS BIGINT) AS seconds_since_last FROM h
+UNION ALL SELECT TransactionId, CustomerId, NULL, NULL, NULL, NULL, NULL FROM t WHERE CustomerId IS NULL OR st IS NULL
+"""

@@ -27,6 +27,7 @@ from riskweave.session import job_dir
 from riskweave.sources.store import ModelStore
 from riskweave.sources.tables import read_transactions
 
+MODELS_CONF = "spark.riskweave.models.dir"
 SEED = 42
 TEST_SHARE = 0.3
 FOLDS = 5
@@ -50,8 +51,14 @@ def progress_dir(spark: SparkSession, tables_dir: str, label: str, grids: dict)
 
 
 def default_store(spark: SparkSession, tables_dir: str) -> ModelStore:
-    """The store that a comparison over these tables writes and that scoring reads."""
-    return ModelStore(spark, job_dir(spark, "models", dataset_tag(tables_dir)))
+    """The store that a comparison over these tables writes and that scoring reads.
+
+    It lies in the folder that the setting ``spark.riskweave.models.dir`` names,
+    so that later sessions find it; without the setting, in the shared folder of
+    this session.
+    """
+    root = spark.conf.get(MODELS_CONF, None) or job_dir(spark, "models")
+    return ModelStore(spark, f"{root.rstrip('/')}/{dataset_tag(tables_dir)}")
 
 
 # ---------------------------------------------------------------------------
@@ -101,11 +108,7 @@ def save_model(spark: SparkSession, model: PipelineModel, state: FE.FeatureState
                info: dict | None = None) -> str:
     """Write the fitted pipeline and a copy of its feature state below ``root``."""
     model.write().save(f"{root}/model")
-    for name in ("numeric_stats", "woe_table", "vocabulary", "meta"):
-        src = f"{state.root}/{name}"
-        from riskweave.sources import fs
-        if fs.exists(spark, src):
-            spark.read.parquet(src).write.parquet(f"{root}/features/{name}")
+    state.copy_to(f"{root}/features")
     spark.createDataFrame([(json.dumps(info or {}),)], "json string").coalesce(1) \
         .write.parquet(f"{root}/info")
     return root

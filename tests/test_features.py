@@ -41,8 +41,7 @@ def test_apply_uses_only_saved_state(spark, dataset, workdir):
     a = FE.apply_features(tx.limit(200), state).collect()
     b = FE.apply_features(tx.limit(200), FE.FeatureState(spark, out)).collect()
     assert a == b
-    means = spark.read.parquet(state.stats_path).collect()[0]
-    assert means["Amount__sd"] > 0
+    assert state.stages().stages[0].table.first()["Amount__sd"] > 0
 
 
 def test_onehot_feature_table(spark, dataset, workdir):
