@@ -11,8 +11,10 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -42,14 +44,6 @@ def dataset_tag(tables_dir: str) -> str:
     return hashlib.sha1(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
 
 
-def progress_dir(spark: SparkSession, tables_dir: str, label: str, grids: dict) -> str:
-    """Where a grid search over these tables records finished scores (see ``grid_search``)."""
-    from riskweave import __version__
-    key = json.dumps({"tables": tables_dir.rstrip("/"), "label": label, "seed": SEED, "grids": grids,
-                      "version": __version__}, sort_keys=True)
-    return job_dir(spark, "training", "grid_progress", hashlib.sha1(key.encode("utf-8")).hexdigest()[:16])
-
-
 def default_store(spark: SparkSession, tables_dir: str) -> ModelStore:
     """The store that a comparison over these tables writes and that scoring reads.
 
@@ -114,17 +108,17 @@ def save_model(spark: SparkSession, model: PipelineModel, state: FE.FeatureState
     return root
 
 
-def _train_single(spark: SparkSession, tables_dir: str, model_name: str, params: dict,
+def _train_single(spark: SparkSession, tables_dir: str, kind: MD.ModelKind, params: dict,
                   output_dir: str | None) -> DataFrame:
-    out = output_dir or job_dir(spark, "training", model_name, unique=True)
+    out = output_dir or job_dir(spark, "training", kind.name, unique=True)
     train, test, state = _fraud_split(spark, tables_dir, f"{out}/feature_state")
     # Materialise the features once; a tree fit reads its input many times.
     data = MD.right_size(train.checkpoint(eager=True)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = MD.fit_model(data, MODEL_INPUTS, S.FRAUD_TARGET, model_name, params, SEED)
+        model = MD.fit_model(data, MODEL_INPUTS, S.FRAUD_TARGET, kind, params, SEED)
     finally:
         data.unpersist()
-    save_model(spark, model, state, f"{out}/saved", {"model_name": model_name, "params": params})
+    save_model(spark, model, state, f"{out}/saved", {"model_name": kind.name, "params": params})
     scored = MD.score(model, test)
     scored.select(S.ROW_KEY, S.FRAUD_TARGET, "probability", "prediction") \
         .write.parquet(f"{out}/holdout")
@@ -133,12 +127,12 @@ def _train_single(spark: SparkSession, tables_dir: str, model_name: str, params:
 
 def train_random_forest(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Random forest (100 trees, seed 42) on training units; scores of the test units."""
-    return _train_single(spark, tables_dir, MD.FOREST, {"n_estimators": 100}, output_dir)
+    return _train_single(spark, tables_dir, MD.TREE_ENSEMBLES[0], {"n_estimators": 100}, output_dir)
 
 
 def train_gradient_boosting(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Boosted trees (100 rounds, rate 0.1, depth 3, seed 42); scores of the test units."""
-    return _train_single(spark, tables_dir, MD.BOOSTING,
+    return _train_single(spark, tables_dir, MD.TREE_ENSEMBLES[1],
                          {"n_estimators": 100, "learning_rate": 0.1, "max_depth": 3}, output_dir)
 
 
@@ -159,31 +153,29 @@ def _results_frame(spark: SparkSession, results: list[dict]) -> DataFrame:
 
 
 def grid_search_cv(spark: SparkSession, tables_dir: str, grids: dict | None = None,
-                   output_dir: str | None = None, parallelism: int = 8) -> DataFrame:
-    """5-fold F1 grid search of both models on the fraud target; best candidates refitted and saved."""
-    grids = grids or MD.DEFAULT_GRIDS
+                   output_dir: str | None = None) -> DataFrame:
+    """5-fold F1 grid search of both ensembles on the fraud target; best candidates refitted and saved."""
+    kinds = MD.tree_ensembles(grids)
     out = output_dir or job_dir(spark, "training", "grid_search", unique=True)
     train, _, state = _fraud_split(spark, tables_dir, f"{out}/feature_state")
     folded = SM.assign_folds(train, S.ROW_KEY, S.FRAUD_TARGET, FOLDS, SEED).checkpoint(eager=True)
-    results = MD.grid_search(folded, MODEL_INPUTS, S.FRAUD_TARGET, grids, SEED,
-                             oversample=_oversampler(S.ROW_KEY, S.FRAUD_TARGET, MODEL_INPUTS, SEED),
-                             parallelism=parallelism, folds=FOLDS,
-                             progress_dir=progress_dir(spark, tables_dir, S.FRAUD_TARGET, grids))
-    full = MD.right_size(_oversampler(S.ROW_KEY, S.FRAUD_TARGET, MODEL_INPUTS, SEED)(train)).checkpoint(eager=True)
-    for r in results:
-        if r["is_best"]:
-            model = MD.fit_model(full, MODEL_INPUTS, S.FRAUD_TARGET, r["model_name"], r["_params"], SEED)
-            save_model(spark, model, state, f"{out}/best/{r['model_name']}", {"params": r["params"]})
+    oversample = _oversampler(S.ROW_KEY, S.FRAUD_TARGET, MODEL_INPUTS, SEED)
+    results = MD.grid_search(folded, MODEL_INPUTS, S.FRAUD_TARGET, kinds, SEED, oversample=oversample, folds=FOLDS)
+    full = MD.right_size(oversample(train)).checkpoint(eager=True)
+    for kind, r in zip(kinds, [r for r in results if r["is_best"]]):
+        model = MD.fit_model(full, MODEL_INPUTS, S.FRAUD_TARGET, kind, r["_params"], SEED)
+        save_model(spark, model, state, f"{out}/best/{kind.name}", {"params": r["params"]})
     _results_frame(spark, results).write.parquet(f"{out}/results")
     return spark.read.parquet(f"{out}/results")
 
 
 def compare_models(spark: SparkSession, table: DataFrame, state: FE.FeatureState, out: str,
-                   store: ModelStore, grids: dict, run_id: str, history_dir: str,
-                   parallelism: int = 8, progress: str | None = None) -> DataFrame:
-    """Tune, refit and compare both models on the risk label; save, register, log.
+                   kinds: list[MD.ModelKind], run_id: str, history_dir: str, experiment: str) -> DataFrame:
+    """Tune, refit and compare models on the risk label.
 
-    Returns one row per model: best parameters and hold-out metrics.
+    Writes the hold-out probabilities and every refitted model with its feature
+    state below ``out``, and appends the results to the run history. Returns one
+    row per model: experiment, best parameters and hold-out metrics.
     """
     units = SM.stratified_split(SM.units(table, S.ROW_KEY), S.ROW_KEY, RISK_LABEL, TEST_SHARE, SEED)
     units = units.checkpoint(eager=True)
@@ -191,58 +183,84 @@ def compare_models(spark: SparkSession, table: DataFrame, state: FE.FeatureState
     test = units.where(F.col("split") == "test").drop("split")
     folded = SM.assign_folds(train, S.ROW_KEY, RISK_LABEL, FOLDS, SEED).checkpoint(eager=True)
     oversample = _oversampler(S.ROW_KEY, RISK_LABEL, MODEL_INPUTS, SEED)
-    results = MD.grid_search(folded, MODEL_INPUTS, RISK_LABEL, grids, SEED, oversample=oversample,
-                             parallelism=parallelism, folds=FOLDS, progress_dir=progress)
+    results = MD.grid_search(folded, MODEL_INPUTS, RISK_LABEL, kinds, SEED, oversample=oversample, folds=FOLDS)
     full = MD.right_size(oversample(train)).checkpoint(eager=True)
-    holdouts, saved = [], {}
-    for r in [r for r in results if r["is_best"]]:
-        name = r["model_name"]
-        model = MD.fit_model(full, MODEL_INPUTS, RISK_LABEL, name, r["_params"], SEED)
-        version = store.next_version(name)
-        save_model(spark, model, state, store.path(name, version),
-                   {"model_name": name, "params": r["params"], "run_id": run_id, "seed": SEED})
-        store.ready(name, version)
-        saved[name] = (version, r["params"])
-        scored = MD.score(model, test).select(F.lit(run_id).alias("run_id"), F.lit(name).alias("model_name"),
-                                              S.ROW_KEY, F.col(RISK_LABEL).alias("label"), "probability")
-        holdouts.append(scored)
-    probs = holdouts[0]
-    for h in holdouts[1:]:
-        probs = probs.unionByName(h)
-    probs.write.parquet(f"{out}/holdout_probabilities")
-    probs = spark.read.parquet(f"{out}/holdout_probabilities")
-    metrics = M.model_comparison(probs, ["run_id", "model_name"])
-    params = spark.createDataFrame([(n, p) for n, (_, p) in saved.items()],
-                                   "model_name string, best_params map<string,string>")
-    comparison = metrics.join(params, "model_name").select(
-        "model_name", "best_params", "accuracy", "precision", "recall", "f1", "roc_auc")
-    comparison.write.parquet(f"{out}/comparison")
+    rows = []
+    for kind, r in zip(kinds, [r for r in results if r["is_best"]]):
+        model = MD.fit_model(full, MODEL_INPUTS, RISK_LABEL, kind, r["_params"], SEED)
+        path = save_model(spark, model, state, f"{out}/models/{kind.name}",
+                          {"model_name": kind.name, "params": r["params"], "run_id": run_id, "seed": SEED})
+        rows.append((kind.name, r["params"], path))
+        MD.score(model, test).select(F.lit(run_id).alias("run_id"), F.lit(kind.name).alias("model_name"), S.ROW_KEY,
+                                     F.col(RISK_LABEL).alias("label"), "probability") \
+            .write.mode("append").parquet(f"{out}/holdout_probabilities")
+    metrics = M.model_comparison(spark.read.parquet(f"{out}/holdout_probabilities"), ["run_id", "model_name"])
+    params = spark.createDataFrame(rows, "model_name string, best_params map<string,string>, model_path string")
+    metrics.join(params, "model_name").select(
+        F.lit(experiment).alias("experiment"), "model_name", "best_params", "accuracy", "precision", "recall", "f1", "roc_auc",
+        "model_path").write.parquet(f"{out}/comparison")
     comparison = spark.read.parquet(f"{out}/comparison")
-    comparison.select(F.lit(run_id).alias("run_id"), F.lit(SEED).alias("seed"), "*") \
-        .write.mode("append").parquet(history_dir)
-    best = M.select_best(comparison.withColumn("run_id", F.lit(run_id))).collect()
-    if best:
-        name = best[0]["best_model"]
-        version = saved[name][0]
-        spark.createDataFrame([(run_id, name, version, float(best[0]["best_f1"]))],
-                              "run_id string, model_name string, version int, f1 double") \
-            .write.mode("append").parquet(f"{store.root}/_registry")
-    return comparison
+    comparison.select(F.lit(run_id).alias("run_id"), F.lit(SEED).alias("seed"), "*").write.mode("append").parquet(history_dir)
+    return comparison.drop("model_path")
+
+
+def register_model(spark: SparkSession, store: ModelStore, history_dir: str, run_id: str, name: str) -> int:
+    """Store the model of a finished run as the next version of its name; returns the version."""
+    found = spark.read.parquet(history_dir).where((F.col("run_id") == run_id) & (F.col("model_name") == name)).first()
+    if found is None:
+        raise LookupError(f"no model {name!r} of run {run_id!r} in {history_dir}")
+    version, source = store.next_version(name), found["model_path"]
+    save_model(spark, PipelineModel.load(f"{source}/model"), FE.FeatureState(spark, f"{source}/features"), store.path(name, version),
+               {"model_name": name, "params": found["best_params"], "run_id": run_id, "seed": found["seed"]})
+    store.ready(name, version)
+    return version
 
 
 def train_compare_models(spark: SparkSession, tables_dir: str, grids: dict | None = None,
-                         output_dir: str | None = None, store: ModelStore | None = None,
-                         parallelism: int = 8) -> DataFrame:
-    """Tune both models by 5-fold F1 search on the risk label and compare them on a 30% hold-out."""
-    grids = grids or MD.DEFAULT_GRIDS
+                         output_dir: str | None = None, store: ModelStore | None = None) -> DataFrame:
+    """Tune both ensembles by 5-fold F1 search on the risk label and compare them on a 30% hold-out.
+
+    Both models become versions in the store; the registry table names the one
+    with the highest hold-out F1.
+    """
+    kinds = MD.tree_ensembles(grids)
     run_id = f"run-{uuid.uuid4().hex[:12]}"
     out = output_dir or job_dir(spark, "training", "compare", run_id)
     store = store or default_store(spark, tables_dir)
+    history = f"{store.root}/_history"
+    table, state = training_table(read_transactions(spark, tables_dir), f"{out}/feature_state")
+    comparison = compare_models(spark, table.checkpoint(eager=True), state, out, kinds, run_id, history, "tree ensembles")
+    versions = {k.name: register_model(spark, store, history, run_id, k.name) for k in kinds}
+    for best in M.select_best(comparison.withColumn("run_id", F.lit(run_id))).where("best_model IS NOT NULL").collect():
+        spark.createDataFrame([(run_id, best["best_model"], versions[best["best_model"]], float(best["best_f1"]))],
+                              "run_id string, model_name string, version int, f1 double") \
+            .write.mode("append").parquet(f"{store.root}/_registry")
+    return comparison.drop("experiment")
+
+
+#: Two models whose decisions can be read off their coefficients or branches.
+INTERPRETABLE = (
+    MD.ModelKind("LogisticRegression", lambda reg_param, **columns: LogisticRegression(regParam=reg_param, **columns),
+                 {"reg_param": [0.001, 0.01, 0.1, 1.0]}),
+    MD.ModelKind("DecisionTree", lambda max_depth, **columns: DecisionTreeClassifier(maxDepth=max_depth, **columns),
+                 {"max_depth": [3, 5, 7, 10]}),
+)
+
+
+def compare_own_models(spark: SparkSession, tables_dir: str, kinds: Sequence[MD.ModelKind] = INTERPRETABLE,
+                       experiment: str = "interpretable", output_dir: str | None = None) -> DataFrame:
+    """Tune and compare models of the caller's on the risk label, under a named experiment.
+
+    The run history lies in ``<output>/history``; :func:`register_model` puts a
+    chosen model of it into a store.
+    """
+    bare = [k.name for k in kinds if not k.grid]
+    if bare:
+        raise ValueError(f"models without a grid: {bare}")
+    run_id = f"run-{uuid.uuid4().hex[:12]}"
+    out = output_dir or job_dir(spark, "training", "own", run_id)
     table, state = training_table(read_transactions(spark, tables_dir), f"{out}/feature_state")
-    table = table.checkpoint(eager=True)
-    return compare_models(spark, table, state, out, store, grids, run_id,
-                          history_dir=f"{store.root}/_history", parallelism=parallelism,
-                          progress=progress_dir(spark, tables_dir, RISK_LABEL, grids))
+    return compare_models(spark, table.checkpoint(eager=True), state, out, list(kinds), run_id, f"{out}/history", experiment)
 
 
 # ---------------------------------------------------------------------------
@@ -284,14 +302,13 @@ def score_with_saved_model(spark: SparkSession, tables_dir: str, name: str = MD.
 
 
 def risk_model_end_to_end(spark: SparkSession, tables_dir: str, grids: dict | None = None,
-                          output_dir: str | None = None, parallelism: int = 8) -> DataFrame:
+                          output_dir: str | None = None) -> DataFrame:
     """Label, fit features, split, oversample, tune, compare, register, then score every transaction
     with the registered best model. Returns the scored transactions."""
     run_id = f"run-{uuid.uuid4().hex[:12]}"
     out = output_dir or job_dir(spark, "end_to_end", run_id)
     store = ModelStore(spark, f"{out}/models")
-    comparison = train_compare_models(spark, tables_dir, grids=grids, output_dir=f"{out}/train",
-                                      store=store, parallelism=parallelism)
+    comparison = train_compare_models(spark, tables_dir, grids=grids, output_dir=f"{out}/train", store=store)
     comparison.collect()
     from riskweave.sources import fs
     registry = f"{store.root}/_registry"

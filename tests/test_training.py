@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import math
 import os
+from dataclasses import replace
+from fractions import Fraction
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from riskweave.operators import metrics as M
 from riskweave.operators import modeling as MD
+from riskweave.operators import sampling as SM
+from riskweave.operators import tree_search as TS
 from riskweave.plans import training as T
 from riskweave.sources.store import ModelStore
 from tests.conftest import tables_dir
@@ -24,7 +29,7 @@ def test_candidates_follow_grid_order():
     assert len(forest) == 54 and len(boosting) == 162
     assert forest[0] == {"n_estimators": 100, "max_depth": 5, "min_samples_split": 2, "min_samples_leaf": 1}
     assert forest[1]["min_samples_leaf"] == 2
-    assert MD._min_instances({"min_samples_split": 5, "min_samples_leaf": 1}) == 3
+    assert TS.least_rows({"min_samples_split": 5, "min_samples_leaf": 1}) == 3
 
 
 def test_forest_refit_gives_the_same_rows(spark, workdir):
@@ -78,9 +83,11 @@ def test_missing_version_is_an_error(spark, compared):
 def test_unknown_models_and_shared_fits(spark):
     rows = spark.range(60).selectExpr("id", "CAST(id % 7 AS DOUBLE) AS x", "CAST(id % 7 > 3 AS INT) AS y", "CAST(id % 5 AS INT) AS fold")
     with pytest.raises(ValueError):
-        MD.grid_search(rows, ["x"], "y", {"NoSuchModel": {}}, 1)
+        MD.tree_ensembles({"NoSuchModel": {}})
+    with pytest.raises(ValueError):
+        MD.grid_search(rows, ["x"], "y", MD.tree_ensembles({MD.FOREST: {}}), 1)
     grid = {MD.FOREST: {"n_estimators": [3], "min_samples_split": [2, 10], "min_samples_leaf": [1, 5]}}
-    found = MD.grid_search(rows, ["x"], "y", grid, 1)
+    found = MD.grid_search(rows, ["x"], "y", MD.tree_ensembles(grid), 1)
     assert len(found) == 4 and found[1]["mean_f1"] == found[2]["mean_f1"] == found[3]["mean_f1"]
 
 
@@ -94,13 +101,71 @@ def test_grid_search_marks_one_best_per_model(spark, workdir):
     assert all(0.0 <= r["mean_f1"] <= 1.0 for r in res)
 
 
-def test_grid_search_resumes_from_recorded_scores(spark, workdir):
-    grids = {MD.FOREST: {"n_estimators": [15], "max_depth": [2]}}
-    out_a, out_b = os.path.join(workdir, "resume-a"), os.path.join(workdir, "resume-b")
-    a = T.grid_search_cv(spark, SMALL, grids=grids, output_dir=out_a).collect()
-    progress = T.progress_dir(spark, SMALL, "FraudResult", grids)
-    (data,) = os.listdir(progress)
-    recorded = os.listdir(os.path.join(progress, data, MD.FOREST))
-    assert len([n for n in recorded if not n.startswith(".")]) == 5
-    b = T.grid_search_cv(spark, SMALL, grids=grids, output_dir=out_b).collect()
-    assert [r["mean_f1"] for r in a] == [r["mean_f1"] for r in b]
+def made_up_fold(n=1500, features=6):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(features, n))
+    y = (x[0] + x[1] * x[2] + 0.4 * rng.normal(size=n) > 0.7).astype(np.uint8)
+    return x, y, rng.random(n) < 0.3
+
+
+def test_shared_fits_score_like_single_ones():
+    x, y, valid = made_up_fold()
+    rows = TS.Rows(np.stack([np.searchsorted(np.quantile(v, np.arange(1, 32) / 32), v) for v in x]).astype(np.uint8), y, valid)
+    grid = MD.candidates({"n_estimators": [3, 9], "learning_rate": [0.1, 0.3], "max_depth": [2, 4], "min_samples_split": [2, 20], "subsample": [0.8, 1.0]})
+
+    def scores(kind, candidates):
+        found = {}
+        for fit in TS.shared_fits(kind, candidates):
+            own = {k: v for k, v in fit.items() if k not in ("kind", "wanted")}
+            found |= (TS.boosted_scores if kind == "boosting" else TS.forest_scores)(rows, fit["wanted"], **own, seed=3)
+        return [found[i] for i in range(len(candidates))]
+
+    assert len(TS.shared_fits("boosting", grid)) == 16
+    assert scores("boosting", grid) == [scores("boosting", [p])[0] for p in grid]
+    trees = MD.candidates({"n_estimators": [3, 9], "min_samples_leaf": [1, 40]})
+    assert scores("forest", trees) == [scores("forest", [p])[0] for p in trees]
+
+
+def test_a_tree_equals_a_plain_search_for_the_best_split():
+    x, y, valid = made_up_fold(200, 3)
+    codes = np.stack([np.searchsorted(np.quantile(v, np.arange(1, 32) / 32), v) for v in x]).astype(np.uint8)
+    rows = TS.Rows(codes, y, valid)
+    (predicted, scored), = TS.grow(rows, rows.y, np.ones(len(rows.y)), 1, 5)
+    best = min((((side - side.mean()) ** 2).sum() + ((other - other.mean()) ** 2).sum(), f, cut)
+               for f in range(3) for cut in range(31) for left in [rows.train[f] <= cut] for side, other in [(rows.y[left], rows.y[~left])]
+               if min(len(side), len(other)) >= 5)
+    left = rows.train[best[1]] <= best[2]
+    assert predicted == pytest.approx(np.where(left, rows.y[left].mean(), rows.y[~left].mean()))
+    assert scored == pytest.approx(np.where(rows.scored[best[1]] <= best[2], rows.y[left].mean(), rows.y[~left].mean()))
+
+
+def test_search_ranks_candidates_as_single_fits_do(spark):
+    """Scores come close to those of the estimators that are refitted later."""
+    x, y, _ = made_up_fold(3000)
+    df = spark.createDataFrame([(*map(float, v), int(t), i % 3) for i, (*v, t) in enumerate(zip(*x, y))], [*[f"x{i}" for i in range(6)], "y", "fold"])
+    grids = {MD.FOREST: {"n_estimators": [20], "max_depth": [2, 8]}, MD.BOOSTING: {"n_estimators": [4, 30], "max_depth": [3]}}
+    kinds = MD.tree_ensembles(grids)
+    shared = MD.grid_search(df, [f"x{i}" for i in range(6)], "y", kinds, 1, folds=3)
+    single = MD.grid_search(df, [f"x{i}" for i in range(6)], "y", [replace(k, search=None) for k in kinds], 1, folds=3)
+    for a, b in zip(shared, single):
+        assert a["params"] == b["params"] and a["is_best"] == b["is_best"] and abs(a["mean_f1"] - b["mean_f1"]) < 0.06
+
+
+def test_callers_models_do_not_depend_on_each_other(spark, workdir):
+    both = [replace(k, grid={p: v[1:2] for p, v in k.grid.items()}) for k in T.INTERPRETABLE]
+    rows = T.compare_own_models(spark, SMALL, both, output_dir=f"{workdir}/own").collect()
+    alone = T.compare_own_models(spark, SMALL, both[1:], output_dir=f"{workdir}/own-alone").collect()
+    assert {r["model_name"] for r in rows} == {"LogisticRegression", "DecisionTree"} and alone == [r for r in rows if r["model_name"] == "DecisionTree"]
+    run = spark.read.parquet(f"{workdir}/own/history").first()
+    store = ModelStore(spark, f"{workdir}/own-store")
+    assert [T.register_model(spark, store, f"{workdir}/own/history", run["run_id"], "DecisionTree") for _ in range(2)] == [1, 2]
+    assert T.score_with_saved_model(spark, SMALL, "DecisionTree", 2, store).count() > 0
+    with pytest.raises(LookupError):
+        T.register_model(spark, store, f"{workdir}/own/history", "other", "DecisionTree")
+    with pytest.raises(ValueError):
+        T.compare_own_models(spark, SMALL, [replace(both[0], grid={})])
+
+
+def test_class_quotas_of_very_large_tables():
+    assert SM._quotas([(0, 9 * 10 ** 12), (1, 10 ** 12 + 1), (None, 1)], Fraction(3, 10)) == [
+        (1, 300_000_000_001), (None, 0), (0, 2_700_000_000_000)]
