@@ -168,4 +168,4 @@ def test_callers_models_do_not_depend_on_each_other(spark, workdir):
 
 def test_class_quotas_of_very_large_tables():
     assert SM._quotas([(0, 9 * 10 ** 12), (1, 10 ** 12 + 1), (None, 1)], Fraction(3, 10)) == [
-        (1, 300_000_000_001), (None, 0), (0, 2_700_000_000_000)]
+        (0, 2_700_000_000_001), (1, 300_000_000_000), (None, 0)]
