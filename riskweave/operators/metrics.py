@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.operators.ranking import ordered_prefix
@@ -116,6 +116,32 @@ def model_comparison(scored: DataFrame, group: Sequence[str], label: str = "labe
         "accuracy", "precision", "recall", "f1", "roc_auc")
 
 
+def score_bands(scored: DataFrame, group: Sequence[str], label: str = "label", prob: str = "probability",
+                bands: int = 10) -> DataFrame:
+    """Per group and band of equal width: predicted against observed risk, and what flagging from that band up gives.
+
+    Band k starts at k / ``bands``; lower values are in band 0, 1 and above in
+    the last. ``precision``, ``recall`` and ``false_positive_rate`` are those of
+    flagging all rows of the band and of higher ones; 0 for a zero denominator.
+    The windows run over at most ``bands`` rows per group.
+    """
+    at = sum(((F.col(prob) >= k / bands).cast("int") for k in range(1, bands)), F.lit(0))
+    per_band = scored.groupBy(*group, at.alias("band")).agg(
+        F.count(F.lit(1)).alias("count"), F.count_if(F.col(label) == 1).alias("positives"), F.avg(prob).alias("mean_probability"))
+    whole = Window.partitionBy(*group)
+    upward = whole.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, 0)
+    negatives = F.col("count") - F.col("positives")
+
+    def rate(part: Column, total: Column) -> Column:
+        return F.when(total > 0, part / total).otherwise(F.lit(0.0))
+
+    return per_band.select(
+        *group, "band", "count", "positives", "mean_probability", (F.col("positives") / F.col("count")).alias("observed_rate"),
+        rate(F.sum("positives").over(upward), F.sum("count").over(upward)).alias("precision"),
+        rate(F.sum("positives").over(upward), F.sum("positives").over(whole)).alias("recall"),
+        rate(F.sum(negatives).over(upward), F.sum(negatives).over(whole)).alias("false_positive_rate"))
+
+
 def model_order(name_col: str = "model_name", preferred: Sequence[str] = ("RandomForest", "GradientBoosting")):
     """Sort keys putting the preferred models first, in that order, then the rest by name."""
     pos = F.lit(len(preferred))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskweave.operators import metrics as M
 from riskweave.session import job_dir
@@ -43,6 +44,11 @@ def select_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.select_best(metrics)
 
 
+def score_band_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, model and tenth of the score range: calibration, and the catch and cost of a cut-off there."""
+    return M.score_bands(_scores(spark, tables_dir).where(~F.isnan("probability")), RUN_MODEL)
+
+
 # Reference SQL (DuckDB dialect); the test suite compares.
 _USABLE = "SELECT DISTINCT * FROM predictions WHERE label IS NOT NULL AND probability IS NOT NULL"
 
@@ -87,3 +93,18 @@ o AS (SELECT run_id, model_name, f1,
       FROM m)
 SELECT run_id, model_name AS best_model, f1 AS best_f1 FROM o WHERE r = 1 AND f1 > 0
 """
+
+SCORE_BAND_REPORT_SQL = f"""
+WITH s AS (SELECT *, CAST(least(9, greatest(0, floor(round(probability * 10, 9)))) AS INTEGER) AS band
+           FROM ({_USABLE} AND NOT isnan(probability))),
+b AS (SELECT run_id, model_name, band, count(*) AS count, count_if(label = 1) AS positives,
+             avg(probability) AS mean_probability FROM s GROUP BY ALL),
+c AS (SELECT *, sum(count) OVER up AS flagged, sum(positives) OVER up AS caught,
+             sum(count) OVER w AS n_all, sum(positives) OVER w AS n_positive
+      FROM b WINDOW w AS (PARTITION BY run_id, model_name),
+                    up AS (PARTITION BY run_id, model_name ORDER BY band DESC ROWS UNBOUNDED PRECEDING))
+SELECT run_id, model_name, band, count, positives, mean_probability, positives / count AS observed_rate,
+       caught / flagged AS precision, CASE WHEN n_positive > 0 THEN caught / n_positive ELSE 0 END AS recall,
+       CASE WHEN n_all > n_positive THEN (flagged - caught) / (n_all - n_positive) ELSE 0 END AS false_positive_rate
+FROM c
+"""

@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 
 from riskweave import schema as S
 from riskweave.functions.parsing import parse_iso_utc
+from riskweave.operators import sparse
 from riskweave.operators import woe as W
 from riskweave.operators.profile import is_numeric
 from riskweave.operators.stages import GroupAggregates, OneHotMaps, ScaledNumerics, TimeParts, WoeEncoder, WoeEncoderModel
+from riskweave.plans.prepare import DUCK_PARSE_TIME, FIT_PERIOD_END
 from riskweave.session import job_dir
 from riskweave.sources import fs
 from riskweave.sources.tables import read_transactions
@@ -184,7 +186,6 @@ def feature_table_fit_woe(spark: SparkSession, tables_dir: str, output_dir: str
 
 def feature_table_apply(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit on transactions before the period end, save, then apply the saved state to the rest."""
-    from riskweave.plans.prepare import FIT_PERIOD_END
     out = output_dir or job_dir(spark, "features", "period_apply", unique=True)
     tx = read_transactions(spark, tables_dir)
     t = parse_iso_utc(S.EVENT_TIME)
@@ -193,11 +194,27 @@ def feature_table_apply(spark: SparkSession, tables_dir: str, output_dir: str |
     return apply_features(tx.where(t >= F.lit(FIT_PERIOD_END)), loaded)
 
 
+#: Columns of the sparse one-hot table, in the order in which their categories are numbered.
+SPARSE_COLUMNS = ["BatchId", "AccountId", "SubscriptionId", "CurrencyCode", "CountryCode", "ProviderId", "ProductId",
+                  "ProductCategory", "ChannelId", "PricingStrategy"]
+
+
+def sparse_one_hot_table(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every transaction with the positions of its categories in the fit period's vocabulary.
+
+    The vocabulary is written below the output folder; it may hold millions of accounts and batches.
+    """
+    out = output_dir or job_dir(spark, "features", "sparse", unique=True)
+    tx = read_transactions(spark, tables_dir)
+    sparse.vocabulary(tx.where(parse_iso_utc(S.EVENT_TIME) < F.lit(FIT_PERIOD_END)), SPARSE_COLUMNS).write.parquet(f"{out}/vocabulary")
+    words = spark.read.parquet(f"{out}/vocabulary")
+    return sparse.sparse_positions(tx, SPARSE_COLUMNS, words).select(*KEYS, F.lit(words.count()).cast("long").alias("width"), "positions")
+
+
 # Reference SQL (DuckDB dialect) for the WoE feature table and the period
 # apply; the test suite compares. Generated from one template: fit rows give
 # the statistics and WoE, apply rows are transformed with them.
 def _feature_sql(fit_where: str, apply_where: str, with_target: bool) -> str:
-    from riskweave.plans.prepare import DUCK_PARSE_TIME
     num = NUMERIC_FEATURES
     cat = CATEGORICAL_FEATURES
     base = f"""
@@ -248,3 +265,13 @@ FROM app a, mean, sd
 FEATURE_TABLE_FIT_WOE_SQL = _feature_sql("true", "true", with_target=True)
 FEATURE_TABLE_APPLY_SQL = _feature_sql("st < TIMESTAMPTZ '2023-10-01 00:00:00+00'",
                                        "st >= TIMESTAMPTZ '2023-10-01 00:00:00+00'", with_target=False)
+
+_SPARSE_TEXT = ", ".join(f"coalesce(CAST({c} AS VARCHAR), 'missing') AS {c}" for c in SPARSE_COLUMNS)
+SPARSE_ONE_HOT_TABLE_SQL = f"""
+WITH t AS (SELECT row_number() OVER () AS r, TransactionId, CustomerId, TransactionStartTime AS s, {_SPARSE_TEXT} FROM transactions),
+l AS (SELECT r, s, variable, category FROM t UNPIVOT (category FOR variable IN ({", ".join(SPARSE_COLUMNS)}))),
+d AS (SELECT DISTINCT variable, category FROM l WHERE {DUCK_PARSE_TIME.format(c="s")} < TIMESTAMPTZ '2023-10-01 00:00:00+00'),
+v AS (SELECT *, row_number() OVER (ORDER BY list_position({SPARSE_COLUMNS}, variable), category) - 1 AS p FROM d),
+p AS (SELECT r, list(p ORDER BY p) AS positions FROM l JOIN v USING (variable, category) GROUP BY r)
+SELECT TransactionId, CustomerId, (SELECT count(*) FROM v) AS width, coalesce(positions, []) AS positions FROM t LEFT JOIN p USING (r)
+"""

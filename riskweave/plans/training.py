@@ -273,6 +273,11 @@ def load_model(store: ModelStore, name: str = MD.BOOSTING, version: int = 1) ->
     return PipelineModel.load(f"{root}/model"), FE.FeatureState(store.spark, f"{root}/features")
 
 
+def load_latest(store: ModelStore, name: str = MD.BOOSTING) -> tuple[PipelineModel, FE.FeatureState]:
+    """The newest stored version of a model; without any, this is an error."""
+    return load_model(store, name, max(store.versions(name), default=1))
+
+
 def score_rows(tx: DataFrame, model: PipelineModel, state: FE.FeatureState, threshold: float = 0.5) -> DataFrame:
     """TransactionId, CustomerId, probability and the 0.5-threshold flag for every input row."""
     feats = FE.apply_features(tx, state)
@@ -287,8 +292,7 @@ def score_transactions_batch(spark: SparkSession, tables_dir: str, store: ModelS
 
     The model comes from an earlier :func:`train_compare_models`; without one, this is an error.
     """
-    store = store or default_store(spark, tables_dir)
-    model, state = load_model(store, MD.BOOSTING, max(store.versions(MD.BOOSTING), default=1))
+    model, state = load_latest(store or default_store(spark, tables_dir))
     out = output_dir or job_dir(spark, "scores", "batch", unique=True)
     score_rows(read_transactions(spark, tables_dir), model, state).write.parquet(out)
     return spark.read.parquet(out)

@@ -26,6 +26,23 @@ def test_matches_reference_sql(spark, dataset, job, sql, cols):
                 rel=1e-9)
 
 
+def test_score_bands(spark, dataset):
+    folder, con = dataset
+    cols = ["run_id", "model_name", "band", "count", "positives", "mean_probability", "observed_rate", "precision", "recall", "false_positive_rate"]
+    got = rows_of_spark(E.score_band_report(spark, folder), cols)
+    match_keyed(got, rows_of_duck(con, E.SCORE_BAND_REPORT_SQL, cols), 3)
+    at_half = {r[:2]: r[7:9] for r in got if r[2] == 5}
+    for r in E.model_comparison(spark, folder).collect():
+        assert at_half[r["run_id"], r["model_name"]] == pytest.approx((r["precision"], r["recall"]))
+
+
+def test_score_bands_at_their_edges(spark):
+    scores = [-1.0, 0.0, 0.1, 0.3, 0.6, 0.7, 0.7 - 1e-12, 1.0, 7.0]
+    df = spark.createDataFrame([("m", 0, p) for p in scores], "m string, label int, probability double")
+    got = {r["band"]: (r["count"], r["recall"]) for r in M.score_bands(df, ["m"]).collect()}
+    assert got == {0: (2, 0.0), 1: (1, 0.0), 3: (1, 0.0), 6: (2, 0.0), 7: (1, 0.0), 9: (2, 0.0)}
+
+
 def test_select_best_model(spark, dataset):
     folder, con = dataset
     cols = ["run_id", "best_model", "best_f1"]

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from riskweave.operators import sparse
 from riskweave.plans import features as FE
 from tests.conftest import assert_rows_match, rows_of_duck, rows_of_spark
 
@@ -55,3 +56,23 @@ def test_onehot_feature_table(spark, dataset, workdir):
     assert set(row) == {f"ProductCategory_{c}" for c in cats}
     ones = df.select(F.aggregate(F.map_values("ProductCategory_onehot"), F.lit(0), lambda a, b: a + b).alias("s"))
     assert ones.where("s <> 1").count() == 0
+
+
+def test_sparse_rows_match_reference_sql(spark, dataset, workdir):
+    folder, con = dataset
+    out = os.path.join(workdir, "sparse-" + os.path.basename(folder))
+    got = [(r[0], r[1], r[2], tuple(r[3])) for r in FE.sparse_one_hot_table(spark, folder, out).collect()]
+    want = [(r[0], r[1], r[2], tuple(r[3])) for r in con.sql(FE.SPARSE_ONE_HOT_TABLE_SQL).fetchall()]
+    key = lambda r: (r[0], r[1] or "", r[3])
+    assert sorted(got, key=key) == sorted(want, key=key)
+    words = spark.read.parquet(f"{out}/vocabulary")
+    assert words.agg(F.min("position"), F.max("position"), F.countDistinct("position")).first() == (0, got[0][2] - 1, got[0][2])
+
+
+def test_sparse_rows_without_a_broadcast(spark, monkeypatch):
+    df = spark.createDataFrame([("b", 2), ("a", None), (None, 2), ("é", 1)], "c string, n int")
+    words = sparse.vocabulary(df.limit(3), ["c", "n"])
+    assert [r["category"] for r in words.orderBy("position").collect()] == ["a", "b", "missing", "2", "missing"]
+    monkeypatch.setattr(sparse, "BROADCAST_LOOKUP_ROWS", 0)
+    got = {tuple(r) for r in sparse.sparse_positions(df, ["c", "n"], words).selectExpr("c", "n", "array_join(positions, ' ')").collect()}
+    assert got == {("b", 2, "1 3"), ("a", None, "0 4"), (None, 2, "2 3"), ("é", 1, "")}

@@ -15,8 +15,11 @@ from riskweave.operators import metrics as M
 from riskweave.operators import modeling as MD
 from riskweave.operators import sampling as SM
 from riskweave.operators import tree_search as TS
+from riskweave.plans import decisions as DE
+from riskweave.plans import features as FE
 from riskweave.plans import training as T
 from riskweave.sources.store import ModelStore
+from riskweave.sources.tables import read_transactions
 from tests.conftest import tables_dir
 
 SMALL = tables_dir("sf0.001")
@@ -72,6 +75,43 @@ def test_saved_model_scores_equal_batch_scores(spark, compared, workdir):
     assert len(a) == n
 
 
+def test_customer_scores_follow_from_the_scored_rows(spark, compared, workdir):
+    _, store, _ = compared
+    own: dict = {}
+    for r in T.score_transactions_batch(spark, SMALL, store=store).distinct().collect():
+        own.setdefault(r["CustomerId"], {})[r["TransactionId"]] = r
+    rows = DE.customer_risk_scores(spark, SMALL, store).collect()
+    assert {r["CustomerId"] for r in rows} == set(own) - {None} and len(rows) == len(set(own) - {None})
+    for r in rows:
+        seen = own[r["CustomerId"]].values()
+        assert r["transactions"] == len(seen) and r["max_probability"] == max(x["probability"] for x in seen) >= r["mean_probability"]
+        assert r["mean_probability"] == pytest.approx(sum(x["probability"] for x in seen) / len(seen))
+        assert r["flagged_share"] == sum(x["is_high_risk"] for x in seen) / len(seen)
+
+
+def test_reasons_equal_scores_without_the_feature(spark, compared):
+    _, store, _ = compared
+    reasons: dict = {}
+    for r in DE.risk_score_reasons(spark, SMALL, store).collect():
+        reasons.setdefault(r["TransactionId"], []).append(r)
+    scored = {r["TransactionId"]: r for r in T.score_transactions_batch(spark, SMALL, store=store).collect()}
+    assert set(reasons) == {t for t, r in scored.items() if r["is_high_risk"] == 1}
+    for t, rows in reasons.items():
+        rows.sort(key=lambda r: r["reason_rank"])
+        if rows[0]["reason_rank"] == 0:
+            assert len(rows) == 1 and rows[0]["feature"] is None and rows[0]["effect"] is None
+            continue
+        assert [r["reason_rank"] for r in rows] == list(range(1, len(rows) + 1)) and len({r["feature"] for r in rows}) == len(rows)
+        assert all(0 < b["effect"] <= a["effect"] <= scored[t]["probability"] for a, b in zip(rows, rows[1:] or rows))
+    model, state = T.load_latest(store)
+    encoded = FE.apply_features(read_transactions(spark, SMALL), state)
+    feature = next(r["feature"] for rows in reasons.values() for r in rows if r["feature"])
+    without = {r["TransactionId"]: r["probability"] for r in MD.score(model, encoded.withColumn(feature, F.lit(0.0))).collect()}
+    for t, rows in reasons.items():
+        effect = next((r["effect"] for r in rows if r["feature"] == feature), 0)
+        assert effect == max(0, scored[t]["probability"] - without[t])
+
+
 def test_missing_version_is_an_error(spark, compared):
     _, store, _ = compared
     with pytest.raises(LookupError):
