@@ -62,6 +62,14 @@ def slices(batch: pa.RecordBatch, most_bytes: int = 8 << 20) -> Iterator[pa.Reco
         yield batch.slice(at, step)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as make it differ from all columns."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, even where the body uses it many times."""
     return F.transform(F.array(value), body)[0]

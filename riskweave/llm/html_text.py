@@ -8,6 +8,7 @@ items get markers and table cells are aligned in columns.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
@@ -31,10 +32,17 @@ IMPLIED_ENDS = {
     "option": (("option",), ("select", "datalist")), "td": (("td", "th"), ("table", "tr")), "th": (("td", "th"), ("table", "tr")),
     "tr": (("tr",), ("table",)), "tbody": (("thead", "tbody", "tfoot", "caption"), ("table",)),
     "tfoot": (("thead", "tbody", "caption"), ("table",)), "body": (("head",), ())}
-DEEPEST = 400  # elements nested deeper become children of the element at this depth
-WIDEST = 40  # columns are padded up to this width
+WIDEST = 40  # columns are padded up to this width; what is longer runs on, and the next cell starts a new line
+BUTTONS = {"submit": "Submit", "reset": "Reset", "button": ""}  # inputs that show a label, and the usual one
 _GAP = re.compile(r"[ \t\n\r\f]+")
-_UNSEEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
+_UNSEEN = re.compile(r"(?:^|;)\s*display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"(?:^|;)\s*visibility\s*:\s*(\w+)", re.I)
+
+
+def _number(text: str | None, usual: int, least: int = 1, most: int = 1000) -> int:
+    """The whole number that an attribute starts with, within limits."""
+    found = re.match(r"\s*(-?[0-9]{1,9})", text or "")
+    return max(least, min(most, int(found[1]))) if found else usual
 
 
 class Node:
@@ -47,7 +55,13 @@ class Node:
     def hidden(self) -> bool:
         return (self.tag in HIDDEN or "hidden" in self.attrs or bool(_UNSEEN.search(self.attrs.get("style") or ""))
                 or self.tag in UNDRAWN.get(self.within, ()) or self.within == "svg" and self.attrs.get("display") == "none"
-                or self.tag == "input" or self.tag == "dialog" and "open" not in self.attrs)
+                or self.tag == "input" and (self.attrs.get("type") or "").lower() not in BUTTONS or self.tag == "dialog" and "open" not in self.attrs)
+
+
+    def shows_text(self, inherited: bool) -> bool:
+        """Whether text here can be seen; parts of an invisible element may be made visible again."""
+        found = _VISIBILITY.findall(self.attrs.get("style") or "")
+        return found[-1].lower() == "visible" if found and found[-1].lower() != "inherit" else inherited
 
 
 class TreeBuilder(HTMLParser):
@@ -57,14 +71,17 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("", {})
         self.open = [self.root]
+        self.places: defaultdict[str, list[int]] = defaultdict(lambda: [0])  # where elements of each tag are open
+
+    def _end(self, place: int) -> None:
+        while len(self.open) > place:
+            self.places[self.open.pop().tag].pop()
 
     def _close(self, tags: tuple[str, ...], limits: tuple[str, ...]) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag in tags:
-                del self.open[i:]
-                return
-            if self.open[i].tag in limits:
-                return
+        """End the innermost open element of ``tags``, if it lies inside all open ``limits``."""
+        place = max(self.places[t][-1] for t in tags)
+        if place > max((self.places[t][-1] for t in limits), default=0):
+            self._end(place)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in IMPLIED_ENDS:
@@ -72,10 +89,11 @@ class TreeBuilder(HTMLParser):
         elif tag in BLOCKS:
             self._close(("p",), ("td", "th", "table", "button", "caption"))
         if tag not in IN_HEAD and self.open[-1].tag == "head":
-            self.open.pop()
+            self._end(len(self.open) - 1)
         node = Node(tag, dict(attrs), self.open[-1].within)
         self.open[-1].children.append(node)
-        if tag not in VOID and len(self.open) < DEEPEST:
+        if tag not in VOID:
+            self.places[tag].append(len(self.open))
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -88,7 +106,7 @@ class TreeBuilder(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and _GAP.sub("", data):
-            self.open.pop()
+            self._end(len(self.open) - 1)
         self.open[-1].children.append(data)
 
 
@@ -123,11 +141,43 @@ class Flow:
         return "".join(self.parts)
 
 
-def _table(rows: list[list[str]]) -> str:
-    """Cells in aligned columns, one row per line."""
-    rows = [[_GAP.sub(" ", cell).strip() for cell in row] for row in rows]
-    widths = [min(WIDEST, max((len(r[i]) for r in rows if i < len(r)), default=0)) for i in range(max(map(len, rows), default=0))]
-    lines = ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows]
+def _table(rows: list[list[tuple[str, int, int]]]) -> str:
+    """Cells (text, columns, rows) in aligned columns.
+
+    A cell that reaches over several rows stands in the first of them. A row
+    takes one line, and another one where a cell would start before the last ends.
+    """
+    covered: dict[int, int] = {}  # per column, the first row that no cell from above reaches
+    placed, ending = [], defaultdict(list)
+    for number, row in enumerate(rows):
+        line, column = [], 0
+        for text, across, down in row:
+            while covered.get(column, 0) > number:
+                column += 1
+            line.append((column, text))
+            ending[column + across].append((column, min(WIDEST, len(text))))
+            if down > 1:
+                covered.update(dict.fromkeys(range(column, column + across), number + down))
+            column += across
+        placed.append(line)
+    offset, reached = {}, 0
+    ends = iter(sorted(ending))
+    end = next(ends, None)
+    for column in sorted({c for line in placed for c, _ in line}):
+        while end is not None and end <= column:
+            reached = max([reached, *(offset[c] + width + 2 for c, width in ending[end])])
+            end = next(ends, None)
+        offset[column] = reached
+    lines = []
+    for cells in placed:
+        line = ""
+        for column, text in cells:
+            if text and line and len(line) + 2 > offset[column]:
+                lines.append(line)
+                line = ""
+            if text:
+                line = line.ljust(offset[column]) + text
+        lines.append(line)
     return "\n".join(line for line in lines if line)
 
 
@@ -137,31 +187,34 @@ def render(html: str | None) -> str:
     builder.feed(html or "")
     builder.close()
     flows, tables, lists, pre = [Flow()], [], [], 0
-    stack = [(builder.root, iter(builder.root.children))]
+    stack = [(builder.root, iter(builder.root.children), True)]
     while stack:
-        node, children = stack[-1]
+        node, children, seen = stack[-1]
         child = next(children, None)
         flow = flows[-1]
         if isinstance(child, str):
-            flow.write(child, pre > 0)
+            if seen:
+                flow.write(child, pre > 0)
             continue
         if child is not None:
             tag = child.tag
             if tag == "br":
                 flow.gap(min(2, flow.lines + 1))
             elif not child.hidden():
+                shown = child.shows_text(seen)
                 if tag in BLOCKS:
                     flow.gap(2 if tag in PARAGRAPHS and not lists else 1)
                 elif tag == "text" and child.within == "svg":  # labels stand apart
                     flow.space = True
                 if tag in ("ul", "ol"):
-                    lists.append([tag, 0, flow.indent])
+                    lists.append([tag, _number(child.attrs.get("start"), 1, -10 ** 9, 10 ** 9) - 1, flow.indent])
                 elif tag == "li":
                     if not lists:
                         lists.append(["ul", 0, flow.indent])
-                    lists[-1][1] += 1
+                    lists[-1][1] = _number(child.attrs.get("value"), lists[-1][1] + 1, -10 ** 9, 10 ** 9)
                     flow.indent = lists[-1][2]
-                    flow.write("- " if lists[-1][0] == "ul" else f"{lists[-1][1]}. ", kept=True)
+                    if shown:
+                        flow.write("- " if lists[-1][0] == "ul" else f"{lists[-1][1]}. ", kept=True)
                     flow.indent += "  "
                 elif tag == "table":
                     tables.append([])
@@ -169,15 +222,21 @@ def render(html: str | None) -> str:
                     tables[-1].append([])
                 elif tag in ("td", "th") and tables:
                     flows.append(Flow())
+                elif tag == "input" and shown:
+                    label = child.attrs.get("value")
+                    flow.write(f" {BUTTONS[child.attrs['type'].lower()] if label is None else label} ")
                 pre += tag in ("pre", "textarea")
-                stack.append((child, iter(child.children)))
+                stack.append((child, iter(child.children), shown))
             continue
         stack.pop()
         tag = node.tag
         pre -= tag in ("pre", "textarea")
         if tag in ("td", "th") and tables:
             flows.pop()
-            tables[-1][-1:] = [[*(tables[-1][-1] if tables[-1] else []), flow.text()]]
+            if not tables[-1]:
+                tables[-1].append([])
+            down = _number(node.attrs.get("rowspan"), 1, 0, 65534)
+            tables[-1][-1].append((_GAP.sub(" ", flow.text()).strip(), _number(node.attrs.get("colspan"), 1), down or 65534))
         elif tag == "table":
             laid_out = _table(tables.pop())
             if laid_out:

@@ -22,14 +22,13 @@ from riskweave.llm.common import slices
 from riskweave.llm.overlap import tokens
 from riskweave.session import ship_package
 
-SLOTS = 1 << 16  # for words, and for word beginnings
-BEGINNINGS = (3, 4, 5, 6, 7)  # lengths in bytes
+SLOTS = 1 << 17  # for words, and for character sequences
+SEQUENCES = (3, 6)  # lengths in bytes; a word has a mark before and after it
 WIDTH, HIDDEN = 4, 8  # of an embedding, and of the state in each direction
 WINDOW, STRIDE = 64, 48
 LEAST_TEXTS, LEAST_LEARNT = 3, 10  # texts that must hold a word for evidence, and for an embedding of its own
 FOLDS = 4
 PICKED = (44, 20)  # windows of texts labelled 0 and 1 in each training step; scores are set back to their true shares
-WINDOWS_LEARNT = 4  # windows of a training text among which its highest is looked for
 
 
 class Batch:
@@ -43,7 +42,7 @@ class Batch:
         distinct = list(number)
         codes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))
         self.words = (codes % np.uint64(SLOTS)).astype(np.int64)
-        self.chars = self._beginnings(distinct)
+        self.chars = _sequences(distinct)
         starts = np.cumsum(self.sizes) - self.sizes
         many = np.where(self.sizes > 0, 1 + np.maximum(0, -(-(self.sizes - WINDOW) // STRIDE)), 0)
         self.text_of = np.repeat(np.arange(len(texts)), many)
@@ -51,19 +50,6 @@ class Batch:
         self.length = np.minimum(WINDOW, self.sizes[self.text_of])
         self.begin = starts[self.text_of] + np.minimum(nth * STRIDE, self.sizes[self.text_of] - self.length)
 
-    @staticmethod
-    def _beginnings(words: list[bytes]) -> np.ndarray:
-        """A slot for each word's beginning of each length; shorter words repeat their whole."""
-        longest = max(BEGINNINGS)
-        heads = np.frombuffer(b"".join([w[:longest].ljust(longest, b"\0") for w in words]), np.uint8)
-        heads, out = heads.reshape(len(words), longest).astype(np.uint64), []
-        code = np.zeros(len(words), np.uint64)
-        for k in range(longest):
-            code = code * np.uint64(256) + heads[:, k]
-            if k + 1 in BEGINNINGS:
-                out.append((code * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(65 - SLOTS.bit_length()))
-        return np.stack(out, axis=1).astype(np.int32)
-
     def windows(self, which: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
         """Word numbers [time, window], and where there is a word (None: everywhere)."""
         length = self.length[which]
@@ -74,6 +60,32 @@ class Batch:
         return self.at[np.where(real, self.begin[which] + steps, self.begin[which])], real
 
 
+def _sequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Slots of all character sequences of each word, word by word, and where each word's begin."""
+    data = np.frombuffer(b"".join([b"<%b>" % w for w in words]), np.uint8)
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 2)
+    owner = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(ends, prepend=0))
+    left = ends[owner] - np.arange(len(data))
+    code, slots, owners = np.zeros(len(data), np.uint64), [], []
+    for k in range(max(SEQUENCES)):
+        code *= np.uint64(256)
+        code[:max(0, len(data) - k)] += data[k:]
+        if k + 1 in SEQUENCES:
+            slots.append((code[left > k] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(65 - SLOTS.bit_length()))
+            owners.append(owner[left > k])
+    owners = np.concatenate(owners)
+    order = np.argsort(owners, kind="stable")
+    return np.concatenate(slots)[order].astype(np.int32), np.searchsorted(owners[order], np.arange(len(words)))
+
+
+def _of_words(chars: tuple[np.ndarray, np.ndarray], words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The character sequences of some words."""
+    slots, starts = chars
+    sizes = np.diff(starts, append=len(slots))[words]
+    begin = np.cumsum(sizes) - sizes
+    return slots[np.arange(sizes.sum()) + np.repeat(starts[words] - begin, sizes)], begin
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * x)
 
@@ -82,17 +94,18 @@ class Network:
     """Parameters by name, with a forward pass over windows and its gradient.
 
     A word's inputs are its evidence and embedding, and the strongest evidence
-    and the mean embedding of its beginnings. Evidence is a log odds ratio.
+    and the mean embedding of its character sequences. Evidence is a log odds ratio.
     """
 
     def __init__(self, params: dict[str, np.ndarray]):
         self.params = params
 
-    def inputs(self, words: np.ndarray, chars: np.ndarray, evidence: np.ndarray | None = None) -> np.ndarray:
-        p = self.params
+    def inputs(self, words: np.ndarray, chars: tuple[np.ndarray, np.ndarray], evidence: np.ndarray | None = None) -> np.ndarray:
+        p, (slots, starts) = self.params, chars
         word, char = p["evidence"] if evidence is None else evidence
-        return np.concatenate((word[words][:, None], char[chars].max(axis=1, initial=-9)[:, None],
-                               p["words"][words], p["chars"][chars].mean(axis=1)), axis=1)
+        sizes = np.diff(starts, append=len(slots)).astype(np.float32)
+        means = [np.add.reduceat(column[slots], starts) / sizes for column in p["chars"].T]
+        return np.stack((word[words], np.maximum.reduceat(char[slots], starts), *p["words"][words].T, *means), axis=1)
 
     def forward(self, gates: np.ndarray, at: np.ndarray, real: np.ndarray | None, memory: list | None = None):
         """Window scores (log odds). gates: per direction and distinct word, the inputs' part of the gates."""
@@ -122,7 +135,7 @@ class Network:
         pooled = np.concatenate([(weight[..., None] * s).sum(axis=0) for s in states], axis=1)
         return pooled @ p["out"] + p["bias"][0], (states, weight, pooled)
 
-    def gradient(self, words: np.ndarray, chars: np.ndarray, inputs: np.ndarray, error: np.ndarray,
+    def gradient(self, words: np.ndarray, chars: tuple[np.ndarray, np.ndarray], inputs: np.ndarray, error: np.ndarray,
                  at: np.ndarray, real: np.ndarray | None, kept: tuple, memory: list) -> dict:
         """Gradients by parameter, given the error of each window's score."""
         p, h, (states, weight, pooled) = self.params, HIDDEN, kept
@@ -155,8 +168,8 @@ class Network:
             grad["shift"][d] = d_gates.sum(axis=0)
             d_inputs += _summed(rows, d_gates @ p["gates"][d].T, len(inputs))
         grad["words"] = (words, d_inputs[:, 2:2 + WIDTH])
-        spread = np.repeat(d_inputs[:, 2 + WIDTH:] / len(BEGINNINGS), len(BEGINNINGS), axis=0)
-        grad["chars"] = (chars.ravel(), spread)
+        sizes = np.diff(chars[1], append=len(chars[0]))
+        grad["chars"] = (chars[0], np.repeat(d_inputs[:, 2 + WIDTH:] / sizes[:, None], sizes, axis=0))
         return grad
 
     def window_scores(self, batch: Batch, evidence: np.ndarray | None = None, which: np.ndarray | None = None,
@@ -191,19 +204,14 @@ def _highest(scores: np.ndarray, text_of: np.ndarray) -> np.ndarray:
     return order[np.flatnonzero(np.diff(text_of[order], prepend=-1))]
 
 
-def _distinct(rows: np.ndarray, texts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a row number and a text once."""
-    pairs = np.unique(rows.astype(np.int64) * size + texts)
-    return (pairs // size).astype(np.int32), (pairs % size).astype(np.int32)
-
+def _evidence(texts: np.ndarray) -> np.ndarray:
+    """Per slot, the log odds ratio of label 1 in the texts that hold it, drawn towards 0 where these are few.
 
-def _evidence(slots: np.ndarray, texts: np.ndarray, labels: np.ndarray, use: np.ndarray) -> np.ndarray:
-    """Per slot, the log odds ratio of label 1 in the texts to use, drawn towards 0 where few texts hold it."""
-    took = use[texts]
-    slots, texts = slots[took], texts[took]
-    base = labels[use].mean()
-    seen = np.bincount(slots, minlength=SLOTS)
-    share = (np.bincount(slots, labels[texts], SLOTS) + 2 * base) / (seen + 2)
+    ``texts`` holds the number of texts per label and slot; the last column counts all texts.
+    """
+    base = texts[1, -1] / texts[:, -1].sum()
+    seen = texts[:, :-1].sum(axis=0)
+    share = (texts[1, :-1] + 2 * base) / (seen + 2)
     odds = np.log(share / (1 - share)) - np.log(base / (1 - base))
     return np.where(seen >= LEAST_TEXTS, odds, 0).astype(np.float32)
 
@@ -230,36 +238,35 @@ def train(texts: Sequence[bytes | None], labels: Sequence[int], epochs: int = 8,
         p["out"][:], p["bias"][:] = 0, -50
         return net
     whole = Batch(texts)
-    word, text = _distinct(whole.at, np.repeat(np.arange(len(texts), dtype=np.int32), whole.sizes), len(texts))
-    heads = [_distinct(slots[word], text, len(texts)) for slots in whole.chars.T]
-    held = [_distinct(whole.words[word], text, len(texts)), tuple(np.concatenate(x) for x in zip(*heads))]
-    del word, text, heads
     fold = np.empty(len(texts), np.int64)
     for label in (0, 1):
         own = np.flatnonzero(labels == label)
         fold[own] = np.arange(len(own)) % FOLDS
-    others = [np.stack([_evidence(*x, labels, fold != k) for x in held]) for k in range(FOLDS)]
-    p["evidence"] = np.stack([_evidence(*x, labels, fold >= 0) for x in held])
-    live = {name: np.bincount(x[0], minlength=SLOTS) >= LEAST_LEARNT for name, x in zip(("words", "chars"), held)}
+    counts = np.zeros((2, FOLDS, 2, SLOTS + 1), np.int32)  # texts by input, fold, label and slot
+    for i, words in enumerate(np.split(whole.at, np.cumsum(whole.sizes)[:-1])):
+        words = np.unique(words)
+        for kind, slots in enumerate((whole.words[words], _of_words(whole.chars, words)[0])):
+            counts[kind, fold[i], int(labels[i]), np.append(np.unique(slots), SLOTS)] += 1
+    total = counts.sum(axis=1)
+    others = [np.stack([_evidence(total[kind] - counts[kind, k]) for kind in (0, 1)]) for k in range(FOLDS)]
+    p["evidence"] = np.stack([_evidence(total[kind]) for kind in (0, 1)])
+    live = {name: total[kind, :, :-1].sum(axis=0) >= LEAST_LEARNT for kind, name in enumerate(("words", "chars"))}
+    del counts
 
     trained = ("words", "chars", "gates", "shift", "mix", "look", "out", "bias")
     first, second, step = {k: np.zeros_like(p[k]) for k in trained}, {k: np.zeros_like(p[k]) for k in trained}, 0
-    del held
     per_epoch = max(60, len(labels) // 64)
-    likely = []
-    for k in range(FOLDS):  # each text's few windows around the strongest evidence
-        strong = np.maximum(others[k][0][whole.words] + others[k][1][whole.chars].max(axis=1), 0) ** 2
-        sums = np.concatenate(([0], np.cumsum(strong[whole.at])))
-        own = np.flatnonzero(fold[whole.text_of] == k)
-        order = own[np.lexsort((-(sums[whole.begin + whole.length] - sums[whole.begin])[own], whole.text_of[own]))]
-        first_of = np.flatnonzero(np.diff(whole.text_of[order], prepend=-1))
-        nth = np.arange(len(order)) - np.repeat(first_of, np.diff(first_of, append=len(order)))
-        likely.append((order[nth < WINDOWS_LEARNT], order[first_of]))
     for epoch in range(epochs):
-        tops = []
-        for k, (some, top) in enumerate(likely):
+        tops = []  # the highest window of each text; at first, that with the strongest evidence
+        for k in range(FOLDS):
+            own = np.flatnonzero(fold[whole.text_of] == k)
             if epoch:
-                top = some[_highest(net.window_scores(whole, others[k], some), whole.text_of[some])]
+                scores = net.window_scores(whole, others[k], own)
+            else:
+                strong = np.maximum(others[k][0][whole.words] + np.maximum.reduceat(others[k][1][whole.chars[0]], whole.chars[1]), 0) ** 2
+                sums = np.concatenate(([0], np.cumsum(strong[whole.at])))
+                scores = (sums[whole.begin + whole.length] - sums[whole.begin])[own]
+            top = own[_highest(scores, whole.text_of[own])]
             y = labels[whole.text_of[top]]
             tops.append((top[y == 1], top[y == 0]))
         for turn in range(per_epoch):
@@ -270,7 +277,7 @@ def train(texts: Sequence[bytes | None], labels: Sequence[int], epochs: int = 8,
             pick = np.concatenate((rng.choice(ones, PICKED[1]), rng.choice(zeros, PICKED[0])))
             at, real = whole.windows(pick)
             used, at = np.unique(at, return_inverse=True)
-            words, chars, memory = whole.words[used], whole.chars[used], []
+            words, chars, memory = whole.words[used], _of_words(whole.chars, used), []
             inputs = net.inputs(words, chars, others[k])
             found, kept = net.forward(inputs @ p["gates"] + p["shift"][:, None], at, real, memory)
             error = (_sigmoid(found) - labels[whole.text_of[pick]]) / len(pick)
@@ -289,19 +296,31 @@ def train(texts: Sequence[bytes | None], labels: Sequence[int], epochs: int = 8,
 
 
 def labelled_sample(df: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
-                    most_texts: int) -> tuple[list[bytes | None], list[int]]:
-    """Up to ``most_texts`` labelled texts, those whose ids hash lowest; unlabelled rows do not count."""
+                    most_texts: int, most_bytes: int = 64 << 20) -> tuple[list[bytes | None], list[int]]:
+    """Labelled texts to learn from, those whose ids hash lowest; unlabelled rows do not count.
+
+    At most ``most_texts``, and only while they add up to ``most_bytes`` at most:
+    the sample is held in memory. Longer texts are passed over, never cut.
+    """
     known = (labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"))
              .orderBy(F.xxhash64("_id"), "_id").limit(most_texts))
     texts = df.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{text_col}`").cast("binary").alias("_text"))
-    rows = texts.join(F.broadcast(known), "_id").orderBy("_id", "_text").collect()
+    labelled = texts.join(F.broadcast(known), "_id")
+    taken, room = [], most_bytes
+    for r in labelled.groupBy("_id").agg(F.sum(F.coalesce(F.octet_length("_text"), F.lit(0))).alias("n")).orderBy(F.xxhash64("_id"), "_id").collect():
+        if r["n"] <= room:
+            taken.append((r["_id"],))
+            room -= r["n"]
+    chosen = df.sparkSession.createDataFrame(taken, texts.select("_id").schema)
+    rows = labelled.join(F.broadcast(chosen), "_id").orderBy("_id", "_text").collect()
     return [None if r["_text"] is None else bytes(r["_text"]) for r in rows], [int(r["_label"]) for r in rows]
 
 
-def score_texts(df: DataFrame, network: Network, text_col: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def score_texts(df: DataFrame, network: Network, text_col: str = "text", keep: Sequence[str] = ("doc_id",),
+                score_col: str = "score") -> DataFrame:
     """Score every text by all of its overlapping windows.
 
-    Returns the columns ``keep`` and ``score`` (0 to 1, higher: label 1 is
+    Returns the columns ``keep`` and ``score_col`` (0 to 1, higher: label 1 is
     likelier) for each row. Null texts and texts without words score 0. Equal
     texts score equally up to rounding.
     """
@@ -315,6 +334,6 @@ def score_texts(df: DataFrame, network: Network, text_col: str = "text", keep: S
         for batch in batches:
             for part in slices(batch, 4 << 20):
                 scores = net.score(part.column(len(keep)).to_pylist())
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(scores, pa.float64())], names=[*keep, "score"])
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(scores, pa.float64())], names=[*keep, score_col])
 
-    return rows.mapInArrow(run, kept.schema.add("score", "double"))
+    return rows.mapInArrow(run, kept.schema.add(score_col, "double"))

@@ -23,6 +23,13 @@ CASES = {
     "<math><semantics><mrow><mi>a</mi><mo>=</mo><mn>2</mn></mrow><annotation>no</annotation></semantics></math>": "a=2",
     "<head><title>no</title> early <b>bold</b><p>block": "early bold\n\nblock",
     "<html><head><meta charset=utf-8><title>no</title><a href=x>link<div>inside</div></a>": "link\ninside",
+    "<div>" * 450 + "seen<script>no()</script><span hidden>no</span></div>end": "seen\nend",
+    "<table><tr><th>a<th colspan=2>both<th>d<tr><td>1<td>2<td>3<td>4</table>": "a  both  d\n1  2  3  4",
+    "<table><tr><td rowspan=2>up<td>x<tr><td>y<tr><td>z<td>w</table>": "up  x\n    y\nz   w",
+    "<table><tr><td>" + "long " * 10 + "<td>b<tr><td>c<td>d</table>": "long " * 9 + "long\n" + " " * 42 + "b\nc" + " " * 41 + "d",
+    "<ol start=3><li>x<li value=7>y<li>z</ol>": "3. x\n7. y\n8. z",
+    "<p style='visibility:hidden'>no <b style='visibility: visible'>yes</b> no": "yes",
+    "<form>name <input name=q value=no><input type=submit value=Go><input type=Reset></form>": "name Go Reset",
     "": "",
 }
 
