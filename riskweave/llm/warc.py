@@ -48,14 +48,15 @@ def page_record(page_id: int | None, url: bytes | None, payload: bytes, digest:
 
 
 def write_archives(df: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html",
-                   least_shared: int = 100, pages_per_file: int = 5000) -> None:
+                   least_shared: int = 100, archive_bytes: int = 64 << 20) -> None:
     """Write one record per row to new archive files in the folder ``path``.
 
     Of rows with equal payloads of at least ``least_shared`` bytes, the one with
     the smallest id is a response and the others revisit it. A null payload is
     empty, a null address is left out. Rows without an id are responses; rows
     that share an id each get a record. Ids are integers; other columns are
-    ignored.
+    ignored. An archive has at most ``archive_bytes``, or one longer record, so
+    that it can be read back as one value.
     """
     ship_package(df.sparkSession)
     payload = F.coalesce(F.col(f"`{payload_col}`").cast("binary"), F.lit(b""))
@@ -67,23 +68,33 @@ def write_archives(df: DataFrame, path: str, id_col: str = "page_id", url_col: s
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        archive = bytearray()
         for batch in batches:
             for part in slices(batch):
-                yield pa.RecordBatch.from_arrays([pa.array([
-                    _without_last_zero(page_record(*row, date)) for row in zip(*(c.to_pylist() for c in part.columns))],
-                    pa.binary())], names=["record"])
+                for row in zip(*(c.to_pylist() for c in part.columns)):
+                    record = page_record(*row, date)
+                    if archive and len(archive) + len(record) > archive_bytes:
+                        yield _one_value(archive)
+                        archive = bytearray()
+                    archive += record
+        if archive:
+            yield _one_value(archive)
 
     rows = pages.join(again, ["id", "digest"], "left").select("id", "url", "payload", "digest", "refers_to")
-    # The text format writes bytes as they are, followed by a separator: the zero byte that every record here ends in.
-    (rows.mapInArrow(run, "record binary").select(F.col("record").cast("string"))
-     .write.option("lineSep", "\0").option("maxRecordsPerFile", pages_per_file).text(path))
+    # The text format writes bytes as they are, followed by a separator: the zero byte that every archive here ends in.
+    (rows.mapInArrow(run, "archive binary").select(F.col("archive").cast("string"))
+     .write.option("lineSep", "\0").option("maxRecordsPerFile", 1).text(path))
 
 
-def _without_last_zero(record: bytes) -> bytes:
+def _one_value(archive: bytearray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([_without_last_zero(bytes(archive))], pa.binary())], names=["archive"])
+
+
+def _without_last_zero(archive: bytes) -> bytes:
     """Gzip members end in their size; from 16 MB on, its last byte is not zero, and a small record follows."""
-    if record[-1]:
-        record += _record("metadata", {"Content-Type": "application/warc-fields"}, b"")
-    return record[:-1]
+    if archive[-1]:
+        archive += _record("metadata", {"Content-Type": "application/warc-fields"}, b"")
+    return archive[:-1]
 
 
 class ArchiveReader:

@@ -52,6 +52,16 @@ def test_odd_pages(spark):
     assert kinds.count(b"WARC-Type: re") == len(pages)
 
 
+def test_archives_are_bounded_by_bytes(spark):
+    pages = [(i, os.urandom(3000).hex()) for i in range(40)] + [(40, os.urandom(50_000).hex())]
+    df = spark.createDataFrame(pages, "page_id long, html string").selectExpr("*", "'http://made.up' AS url").coalesce(1)
+    path = tempfile.mkdtemp() + "/archives"
+    warc.write_archives(df, path, archive_bytes=20_000)
+    sizes = sorted(os.path.getsize(f) for f in glob.glob(f"{path}/part-*"))
+    assert len(sizes) > 5 and sizes[-2] <= 20_000 < sizes[-1]  # the long page has an archive of its own
+    assert sorted((r["page_id"], bytes(r["payload"]).decode()) for r in warc.read_archives(spark, path).collect()) == pages
+
+
 def test_no_pages(spark):
     path = tempfile.mkdtemp() + "/archives"
     warc.write_archives(spark.createDataFrame([], "page_id long, html string, url string"), path)
