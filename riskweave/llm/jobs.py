@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskweave.llm import (html_text, licenses, overlap, passages, personal_data, pieces, quality, ring, simhash,
                            survival, toxicity, warc)
+from riskweave.llm.common import staged
 from riskweave.session import job_dir
 from riskweave.sources.tables import read_table
 
@@ -70,11 +71,11 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eight shards of documents with equal row counts, and each document's place in them."""
-    placed = ring.assign_shards(read_table(spark, tables_dir, "documents").select("doc_id", "text"), shards=8)
     text = F.coalesce("text", F.lit(""))
-    return placed.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
-                         F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
-                         F.lit(None).cast("int").alias("grown_shard"))
+    measured = staged(read_table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")), "sizes")
+    return ring.assign_shards(measured, shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

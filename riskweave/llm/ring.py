@@ -8,7 +8,9 @@ shard sizes differ by at most one row, and most rows stay where they are when
 shards are added.
 
 The ring is settled on counts per position, a table whose size does not depend
-on the corpus; rows are then placed by joining that table.
+on the corpus; rows are then placed by joining that table. Their order within a
+position comes from cells that halve as the corpus doubles, so that no task sorts
+more than a fixed number of rows with different contents.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 POSITIONS = 1 << 14
+CELL_ROWS = 1 << 15  # about as many rows are sorted together
 
 
 def virtual_nodes(shards: int, per_shard: int = 128) -> np.ndarray:
@@ -66,10 +69,10 @@ def assign_shards(df: DataFrame, shards: int, key_col: str = "doc_id") -> DataFr
     """Add ``shard`` (0 to shards - 1) and ``slot`` (0, 1, ... within the shard) to every row.
 
     The key, as text, decides the ring position; a null key counts as its own
-    value. Shard sizes differ by at most one row, whatever the keys. Keys
-    should be distinct: rows that share one lie side by side, in an order set by
-    a hash of the whole row. All columns are kept; the input must not already
-    have a ``shard`` or ``slot`` column (ValueError).
+    value. Shard sizes differ by at most one row, whatever the keys. Within a
+    position rows stand in the order of a hash of the whole row, so rows may share
+    a key, even one that most of them have. All columns are kept; the input must
+    not already have a ``shard`` or ``slot`` column (ValueError).
     """
     if shards < 1 or {"shard", "slot"} & {c.lower() for c in df.columns}:
         raise ValueError("needs at least one shard, and no column named shard or slot")
@@ -83,7 +86,13 @@ def assign_shards(df: DataFrame, shards: int, key_col: str = "doc_id") -> DataFr
     capacity = [total // shards + (s < total % shards) for s in range(shards)]
     pieces = spark.createDataFrame(settle(counts, virtual_nodes(shards), capacity),
                                    "position int, first long, end long, shard int, slot long")
-    order = Window.partitionBy("position").orderBy(key, F.xxhash64("row"))
-    ranked = placed.withColumn("rank", F.row_number().over(order).cast("long") - 1)
+    # Cells are ranges of the hash that orders a position, so their number changes no row's rank.
+    halvings = (int(counts.max()) // CELL_ROWS).bit_length()
+    celled = placed.withColumn("hash", F.shiftrightunsigned(F.xxhash64("row"), 1)).withColumn("cell", F.shiftright("hash", 63 - halvings))
+    earlier = Window.partitionBy("position").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
+    cells = celled.groupBy("position", "cell").count().select(
+        "position", "cell", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("position", "cell").orderBy("hash", key))
+    ranked = celled.withColumn("within", within).join(cells, ["position", "cell"]).withColumn("rank", F.col("before") + F.col("within") - 1)
     placed_at = ranked.join(F.broadcast(pieces), "position").where("rank >= first AND rank < end")
     return placed_at.select("row.*", "shard", (F.col("slot") + F.col("rank") - F.col("first")).alias("slot"))
