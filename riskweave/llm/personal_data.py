@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 from functools import reduce
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -151,32 +151,35 @@ def _examples(spark: SparkSession) -> DataFrame:
             .withColumn("label", label).where("label IS NOT NULL"))
 
 
-def _selected(candidates: DataFrame, precision: float, most_rows: int) -> DataFrame:
+def _selected(candidates: DataFrame, precision: float) -> DataFrame:
     """Candidates that the trees accept.
 
-    Settled ones (``label`` not null) and made-up examples teach them, and a
-    fifth of both sets the threshold of each kind. Both labels of a kind weigh
-    the same, and so do corpus and examples, however many of each there are.
+    All settled ones (``label`` not null) and the made-up examples teach them;
+    equal ones are counted first, so a large corpus adds few rows to learn from.
+    The threshold of each kind also follows from all of them: each half is
+    scored by trees that learnt from the other. Open candidates get the mean of
+    both scores. Both labels of a kind weigh the same, and so do corpus and
+    examples, however many of each there are.
     """
     values = [f"f_{k}" for k in FEATURES]
     assembler = VectorAssembler(inputCols=values, outputCol="_features")
-    settled = candidates.where("label IS NOT NULL")
-    counts = settled.groupBy("kind", "label").agg(F.count("*").alias("_n"))
-    draw = F.xxhash64("id", "text", "start", "end", "kind")
-    share = F.lit(most_rows / (2 * len(KINDS))) / F.col("_n")
-    drawn = (settled.withColumn("_draw", draw).join(F.broadcast(counts), ["kind", "label"])
-             .where(F.pmod("_draw", F.lit(1_000_003)) < share * 1_000_003))
-    made = _examples(candidates.sparkSession).withColumn("_draw", F.xxhash64("id", "start", "end", "kind"))
-    columns = ["kind", "label", "_draw", *values]
-    taught = staged(drawn.select(*columns, F.lit(False).alias("made")).unionByName(
-        made.select(*columns, F.lit(True).alias("made"))), "taught")
-    sizes = taught.groupBy("kind", "label", "made").agg((F.lit(1000.0) / F.count("*")).alias("weight"))
-    taught = assembler.transform(taught.join(F.broadcast(sizes), ["kind", "label", "made"]))
-    held = F.pmod("_draw", F.lit(5)) == 0
-    model = GBTClassifier(featuresCol="_features", labelCol="label", weightCol="weight", maxIter=15, maxDepth=5,
-                          seed=7).fit(taught.where(~held))
-    score = F.round(vector_to_array("probability")[1], 2)
-    bins = (model.transform(taught.where(held)).groupBy("kind", score.alias("score"))
+    settled = candidates.where("label IS NOT NULL").withColumn("half", F.pmod(F.xxhash64("id", "text", "start", "end", "kind"), F.lit(2)))
+    made = _examples(candidates.sparkSession).withColumn("half", F.pmod(F.xxhash64("id", "start", "end", "kind"), F.lit(2)))
+    columns = ["kind", "label", "half", "made", *values]
+    both = settled.withColumn("made", F.lit(False)).select(*columns).unionByName(made.withColumn("made", F.lit(True)).select(*columns))
+    taught = staged(both.groupBy(*columns).agg(F.count("*").alias("n")), "taught")
+    sizes = taught.groupBy("kind", "label", "made").agg(F.sum("n").alias("_all"))
+    taught = assembler.transform(taught.join(F.broadcast(sizes), ["kind", "label", "made"])
+                                 .withColumn("weight", F.lit(1000.0) * F.col("n") / F.col("_all")))
+    trees = GBTClassifier(featuresCol="_features", labelCol="label", weightCol="weight", maxIter=15, maxDepth=5, seed=7)
+    halves = [taught.where(F.col("half") == h) for h in (0, 1)]
+    models = [trees.fit(half) for half in halves]
+
+    def scored(rows: DataFrame, model: GBTClassificationModel, name: str = "score") -> DataFrame:
+        return model.transform(rows).withColumn(name, vector_to_array("probability")[1]).drop("rawPrediction", "probability", "prediction")
+
+    judged = scored(halves[0], models[1]).unionByName(scored(halves[1], models[0]))
+    bins = (judged.groupBy("kind", F.round("score", 2).alias("score"))
             .agg(F.sum(F.col("label") * F.col("weight")).alias("ones"), F.sum("weight").alias("n")).orderBy(F.desc("score")).collect())
     least = F.lit(2.0)
     for kind in KINDS:
@@ -187,7 +190,8 @@ def _selected(candidates: DataFrame, precision: float, most_rows: int) -> DataFr
                 if ones >= precision * n:
                     threshold = row["score"]
         least = F.when(F.col("kind") == kind, max(0.5, threshold)).otherwise(least)
-    taken = model.transform(assembler.transform(candidates.where("label IS NULL"))).where(score >= least)
+    still_open = scored(scored(assembler.transform(candidates.where("label IS NULL")), models[0], "_one"), models[1], "_other")
+    taken = still_open.where(F.round((F.col("_one") + F.col("_other")) / 2, 2) >= least)
     # Of spans that lie inside each other, the outer one stays.
     before = Window.partitionBy("id", "text").orderBy("start", F.desc("end"), "kind").rowsBetween(Window.unboundedPreceding, -1)
     return (taken.withColumn("reach", F.max("end").over(before)).where("reach IS NULL OR end > reach")
@@ -211,8 +215,7 @@ def _met(wide: DataFrame, base: DataFrame) -> DataFrame:
                        F.coalesce(F.col("_any") > F.col("start"), F.lit(False)).alias("hit")).drop("at", "reach", "_any", "_own")
 
 
-def find_personal_data(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", precision: float = 0.95,
-                       most_rows: int = 20_000) -> DataFrame:
+def find_personal_data(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", precision: float = 0.95) -> DataFrame:
     """Base and added spans of every text.
 
     Returns per text: the id and ``spans``, an array of (kind, start, end, base)
@@ -220,9 +223,8 @@ def find_personal_data(df: DataFrame, id_col: str = "doc_id", text_col: str = "t
     exclusive. Base spans are never dropped; added ones do not overlap base
     spans. Null and empty texts have none. Rows with the same id and text give
     one row; ``text_hash`` tells texts apart that share an id, or have none.
-    Other columns are ignored. The trees learn from about ``most_rows`` settled
-    candidates at most, drawn for each kind and label alone, and from made-up
-    examples, so that small tables are treated like large ones.
+    Other columns are ignored. The trees learn from all settled candidates and
+    from made-up examples, so that small tables are treated like large ones.
     """
     rows = staged(candidate_spans(df, id_col, text_col).drop("gap", "i"), "candidates")
     order = reduce(lambda c, k: c.when(F.col("kind") == k, KINDS.index(k)), KINDS[1:], F.when(F.col("kind") == KINDS[0], 0))
@@ -232,7 +234,7 @@ def find_personal_data(df: DataFrame, id_col: str = "doc_id", text_col: str = "t
     alone = ~F.col("before").rlike(r"[0-9][ -]?$") & ~F.col("after").rlike("^[ -]?[0-9]")
     label = (F.when(F.col("same"), 1.0).when(F.col("hit"), 0.0)
              .when(alone & (F.col("kind") == "card") & ~_luhn(F.col("digits")), 0.0))
-    added = _selected(staged(_features(met).withColumn("label", label), "judged"), precision, most_rows)
+    added = _selected(staged(_features(met).withColumn("label", label), "judged"), precision)
     spans = base.withColumn("base", F.lit(True)).unionByName(added.withColumn("base", F.lit(False)))
     every = rows.select("id", "text").distinct().unionByName(spans, allowMissingColumns=True)
     span = F.struct(order.alias("k"), "start", "end", "kind", "base")

@@ -112,3 +112,13 @@ def test_no_documents(documents):
     df = documents([])
     found = personal_data.find_personal_data(df)
     assert found.count() == 0 and personal_data.redact(df, found).count() == 0
+
+
+def test_all_settled_candidates_teach(documents, monkeypatch):
+    """Made-up numbers with wrong check digits: the strict rules settle each as no card."""
+    written, staged = {}, personal_data.staged
+    monkeypatch.setattr(personal_data, "staged", lambda df, name: written.setdefault(name, staged(df, name)))
+    wrong = [f"the number {n} is noted" for n in range(4 * 10 ** 15, 4 * 10 ** 15 + 4000) if not luhn(str(n))]
+    personal_data.find_personal_data(documents(wrong))
+    assert written["judged"].where("kind = 'card' AND label = 0").count() == len(wrong)
+    assert written["taught"].where("kind = 'card' AND label = 0 AND NOT made").agg(F.sum("n")).first()[0] == len(wrong)
