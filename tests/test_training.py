@@ -209,3 +209,7 @@ def test_callers_models_do_not_depend_on_each_other(spark, workdir):
 def test_class_quotas_of_very_large_tables():
     assert SM._quotas([(0, 9 * 10 ** 12), (1, 10 ** 12 + 1), (None, 1)], Fraction(3, 10)) == [
         (0, 2_700_000_000_001), (1, 300_000_000_000), (None, 0)]
+
+
+def test_tasks_of_a_fit_grow_more_slowly_than_its_rows():
+    assert [MD.fit_tasks(n, 100) for n in (0, 1, 101, 1600, 10_000, 1_000_000)] == [1, 1, 2, 16, 40, 400]
