@@ -191,6 +191,23 @@ def test_search_ranks_candidates_as_single_fits_do(spark):
         assert a["params"] == b["params"] and a["is_best"] == b["is_best"] and abs(a["mean_f1"] - b["mean_f1"]) < 0.06
 
 
+def test_search_reads_its_rows_as_often_for_many_folds_as_for_few(spark):
+    x, y, _ = made_up_fold(600)
+    rows = [(f"k{i}", *map(float, v), int(t), i % 4) for i, (*v, t) in enumerate(zip(*x, y))]
+    names = [f"x{i}" for i in range(6)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    df = spark.createDataFrame(rows, ["id", *names, "y", "fold"])
+    kinds = MD.tree_ensembles({MD.FOREST: {"n_estimators": [2], "max_depth": [2]}})
+    MD.grid_search(df.mapInPandas(counted, df.schema), names, "y", kinds, 1, lambda part: SM.smote(part, "id", "y", names), folds=4)
+    assert len(rows) <= read.value <= 2 * len(rows)
+
+
 def test_callers_models_do_not_depend_on_each_other(spark, workdir):
     both = [replace(k, grid={p: v[1:2] for p, v in k.grid.items()}) for k in T.INTERPRETABLE]
     rows = T.compare_own_models(spark, SMALL, both, output_dir=f"{workdir}/own").collect()
