@@ -230,3 +230,24 @@ def test_class_quotas_of_very_large_tables():
 
 def test_tasks_of_a_fit_grow_more_slowly_than_its_rows():
     assert [MD.fit_tasks(n, 100) for n in (0, 1, 101, 1600, 10_000, 1_000_000)] == [1, 1, 2, 16, 40, 400]
+
+
+def test_few_folds_are_prepared_at_once(spark):
+    """The driver holds the plans and small tables of every fold in preparation."""
+    import threading
+    import time
+    rows = spark.range(100).selectExpr("cast(id as double) AS x", "cast(id % 2 as int) AS y", "cast(id % 5 as int) AS fold")
+    lock, running, most = threading.Lock(), [0], [0]
+
+    def oversample(part):
+        with lock:
+            running[0] += 1
+            most[0] = max(most[0], running[0])
+        time.sleep(0.5)
+        with lock:
+            running[0] -= 1
+        return part
+
+    kinds = MD.tree_ensembles({MD.FOREST: {"n_estimators": [1], "max_depth": [1]}})
+    assert len(MD.grid_search(rows, ["x"], "y", kinds, 1, oversample=oversample)) == 1
+    assert most[0] <= 2
