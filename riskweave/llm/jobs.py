@@ -12,7 +12,6 @@ from riskweave.session import job_dir
 from riskweave.sources.tables import read_table
 
 TOXIC_FROM = 0.3  # scores from here on count as toxic
-LABELLED_TEXTS = 4000  # the toxicity network learns from at most this many texts
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,10 +33,9 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 
 def toxicity_network(spark: SparkSession, tables_dir: str) -> toxicity.Network:
-    """The network fitted on the labelled documents that are not held out."""
-    return toxicity.train(*toxicity.labelled_sample(
-        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels").where(~held_out()),
-        "doc_id", "text", "toxic", LABELLED_TEXTS))
+    """The network fitted on all labelled documents that are not held out."""
+    return toxicity.fit(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels").where(~held_out()),
+                        "doc_id", "text", "toxic")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ its highest window, in training too, so labels of whole texts are enough.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -28,7 +29,13 @@ WIDTH, HIDDEN = 4, 8  # of an embedding, and of the state in each direction
 WINDOW, STRIDE = 64, 48
 LEAST_TEXTS, LEAST_LEARNT = 3, 10  # texts that must hold a word for evidence, and for an embedding of its own
 FOLDS = 4
-PICKED = (44, 20)  # windows of texts labelled 0 and 1 in each training step; scores are set back to their true shares
+PASSES = 3  # over all texts
+STEP_TEXTS, LEAST_STEPS = 64, 60  # texts in a training step, and steps of a learner in a pass
+LEARNER_TEXTS = 4096  # texts from which another learner pays
+MOST_BROADCAST = 2_000_000  # labels, about 80 MB
+ONES = 0.3  # weight of label 1 while learning
+UNIT = 2.0 ** -30  # of summed changes
+TRAINED = ("words", "chars", "gates", "shift", "mix", "look", "out", "bias")
 
 
 class Batch:
@@ -209,111 +216,231 @@ def _evidence(texts: np.ndarray) -> np.ndarray:
 
     ``texts`` holds the number of texts per label and slot; the last column counts all texts.
     """
-    base = texts[1, -1] / texts[:, -1].sum()
+    base = (texts[1, -1] + 0.5) / (texts[:, -1].sum() + 1)
     seen = texts[:, :-1].sum(axis=0)
     share = (texts[1, :-1] + 2 * base) / (seen + 2)
     odds = np.log(share / (1 - share)) - np.log(base / (1 - base))
     return np.where(seen >= LEAST_TEXTS, odds, 0).astype(np.float32)
 
 
-def train(texts: Sequence[bytes | None], labels: Sequence[int], epochs: int = 8, seed: int = 7) -> Network:
-    """Fit the network by Adam on texts labelled 0 or 1.
+def _count(counts: np.ndarray, batch: Batch, labels: np.ndarray, fold: np.ndarray) -> None:
+    """Add to ``counts`` the texts by input, fold, label and slot; the last slot counts all texts."""
+    n, distinct = len(fold), max(1, len(batch.words))
+    text, word = np.divmod(np.unique(np.repeat(np.arange(n), batch.sizes) * distinct + batch.at), distinct)
+    slots, begin = _of_words(batch.chars, word)
+    at = np.searchsorted(text, np.arange(n + 1))
+    for kind, (own, ends) in enumerate(((batch.words[word], at), (slots, np.append(begin, len(slots))[at]))):
+        for i in range(n):
+            held = counts[kind, fold[i], int(labels[i])]
+            held[own[ends[i]:ends[i + 1]]] += 1  # a slot counts once, however often it stands there
+            held[SLOTS] += 1
 
-    Evidence is counted first. While the network learns, a text sees only what
-    the other folds of the sample say about its words, as a new text will.
-    Without enough texts of both labels, every score is 0.
+
+class Lesson:
+    """What all learners share: evidence from the counted texts, and which slots get an embedding.
+
+    While the network learns, a text sees only what the other folds say about
+    its words, as a new text will.
     """
-    rng, labels = np.random.default_rng(seed), np.asarray(labels, np.float32)
-
-    def draw(*shape: int) -> np.ndarray:
-        return rng.normal(0, 0.3, shape).astype(np.float32)
-
-    h, n_inputs = HIDDEN, 2 + 2 * WIDTH
-    p = {"words": np.zeros((SLOTS, WIDTH), np.float32), "chars": np.zeros((SLOTS, WIDTH), np.float32),
-         "gates": draw(2, n_inputs, 3 * h), "shift": np.zeros((2, 3 * h), np.float32), "mix": draw(2, h, 3 * h),
-         "look": draw(2 * h), "out": draw(2 * h), "bias": np.zeros(1, np.float32),
-         "evidence": np.zeros((2, SLOTS), np.float32)}
-    net = Network(p)
-    if min(labels.sum(), len(labels) - labels.sum()) < FOLDS:
-        p["out"][:], p["bias"][:] = 0, -50
+
+    def __init__(self, counts: np.ndarray):
+        total = counts.sum(axis=1)
+        self.others = [np.stack([_evidence(total[kind] - counts[kind, k]) for kind in (0, 1)]) for k in range(FOLDS)]
+        self.evidence = np.stack([_evidence(total[kind]) for kind in (0, 1)])
+        self.live = [total[kind, :, :-1].sum(axis=0) >= LEAST_LEARNT for kind in (0, 1)]
+        self.ones, self.texts = int(total[0, 1, -1]), int(total[0, :, -1].sum())
+
+    def start(self, seed: int) -> Network:
+        """The network before it learns. Without enough texts of both labels, all of its scores are 0."""
+        rng, h = np.random.default_rng(seed), HIDDEN
+
+        def draw(*shape: int) -> np.ndarray:
+            return rng.normal(0, 0.3, shape).astype(np.float32)
+
+        p = {"words": np.zeros((SLOTS, WIDTH), np.float32), "chars": np.zeros((SLOTS, WIDTH), np.float32),
+             "gates": draw(2, 2 + 2 * WIDTH, 3 * h), "shift": np.zeros((2, 3 * h), np.float32), "mix": draw(2, h, 3 * h),
+             "look": draw(2 * h), "out": draw(2 * h), "bias": np.zeros(1, np.float32), "evidence": self.evidence}
+        if not self.enough:
+            p["out"][:], p["bias"][:] = 0, -50
+        return Network(p)
+
+    @property
+    def enough(self) -> bool:
+        return min(self.ones, self.texts - self.ones) >= FOLDS
+
+    def finish(self, net: Network) -> Network:
+        """Both labels weighed the same while learning; set scores back to their true shares."""
+        net.params["bias"] += np.float32(np.log(self.ones / (self.texts - self.ones)) - np.log(ONES / (1 - ONES)))
         return net
-    whole = Batch(texts)
-    fold = np.empty(len(texts), np.int64)
+
+
+class Learner:
+    """Adam on a share of the texts, from the network that all learners got."""
+
+    def __init__(self, params: dict[str, np.ndarray], lesson: Lesson, done: float, seed: int):
+        self.net, self.lesson = Network({k: v.copy() for k, v in params.items()}), lesson
+        self.first, self.second = ({k: np.zeros_like(params[k]) for k in TRAINED} for _ in range(2))
+        self.uses = {k: np.zeros(len(params[k]), np.int64) for k in ("words", "chars")}
+        self.rate, self.early, self.step, self.rng = 0.02 * (1 - 0.9 * done), done == 0, 0, np.random.default_rng(seed)
+
+    def learn(self, batch: Batch, labels: np.ndarray, fold: np.ndarray, turns: int) -> None:
+        """Learn ``turns`` times from the highest window of every text; at first, from that with the strongest evidence."""
+        if not len(batch.at):
+            return
+        tops = []
+        for k in range(FOLDS):
+            own = np.flatnonzero(fold[batch.text_of] == k)
+            if self.early:
+                word, char = self.lesson.others[k]
+                strong = np.maximum(word[batch.words] + np.maximum.reduceat(char[batch.chars[0]], batch.chars[1]), 0) ** 2
+                sums = np.concatenate(([0], np.cumsum(strong[batch.at])))
+                scores = (sums[batch.begin + batch.length] - sums[batch.begin])[own]
+            else:
+                scores = self.net.window_scores(batch, self.lesson.others[k], own)
+            tops.append(own[_highest(scores, batch.text_of[own])])
+        for _ in range(turns):
+            picks = [(k, some) for k, top in enumerate(tops) if len(top)
+                     for some in np.array_split(self.rng.permutation(top), -(-len(top) // STEP_TEXTS))]
+            for at in self.rng.permutation(len(picks)):
+                self._step(batch, labels, *picks[at])
+
+    def _step(self, batch: Batch, labels: np.ndarray, k: int, pick: np.ndarray) -> None:
+        p, lesson = self.net.params, self.lesson
+        at, real = batch.windows(pick)
+        used, at = np.unique(at, return_inverse=True)
+        words, chars, memory = batch.words[used], _of_words(batch.chars, used), []
+        inputs = self.net.inputs(words, chars, lesson.others[k])
+        found, kept = self.net.forward(inputs @ p["gates"] + p["shift"][:, None], at, real, memory)
+        truth, base = labels[batch.text_of[pick]], lesson.ones / lesson.texts
+        weight = np.where(truth == 1, ONES / base, (1 - ONES) / (1 - base)).astype(np.float32)
+        error = (_sigmoid(found) - truth) * weight / len(pick)
+        self.step += 1
+        rate = self.rate * min(1, self.step / 20)
+        for name, g in self.net.gradient(words, chars, inputs, error, at, real, kept, memory).items():
+            rows = slice(None)
+            if isinstance(g, tuple):
+                slots, where = np.unique(g[0], return_inverse=True)
+                live = lesson.live[name == "chars"][slots]
+                g, rows = _summed(where, g[1], len(slots))[live], slots[live]
+                self.uses[name][rows] += 1
+            m = self.first[name][rows] = 0.9 * self.first[name][rows] + 0.1 * g
+            v = self.second[name][rows] = 0.99 * self.second[name][rows] + 0.01 * g * g
+            p[name][rows] -= rate * (m / (1 - 0.9 ** self.step)) / (np.sqrt(v / (1 - 0.99 ** self.step)) + 1e-6)
+
+    def changes(self, params: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Rows of :func:`_flat` that changed, how many steps changed each, and the changes times these steps.
+
+        They are whole numbers of ``UNIT``, so that their sum does not depend on its order.
+        """
+        weight = np.full(len(_flat(params)), self.step, np.int64)
+        weight[:2 * SLOTS] = np.concatenate((self.uses["words"], self.uses["chars"]))
+        place = np.flatnonzero(weight)
+        change = (_flat(self.net.params)[place] - _flat(params)[place]).astype(np.float64) * weight[place, None]
+        return place, weight[place], np.rint(change / UNIT).astype(np.int64)
+
+
+def _flat(params: dict[str, np.ndarray]) -> np.ndarray:
+    """All trained parameters as rows of ``WIDTH``: embeddings first, then the others."""
+    rest = np.concatenate([params[k].ravel() for k in TRAINED[2:]])
+    return np.concatenate((params["words"], params["chars"], np.pad(rest, (0, -len(rest) % WIDTH)).reshape(-1, WIDTH)))
+
+
+def _moved(params: dict[str, np.ndarray], place: np.ndarray, weight: np.ndarray, change: np.ndarray) -> dict[str, np.ndarray]:
+    """The parameters after the mean change by all learners, each weighed by its steps."""
+    flat = _flat(params)
+    flat[place] += (change * UNIT / weight[:, None]).astype(np.float32)
+    out, at, rest = dict(params, words=flat[:SLOTS], chars=flat[SLOTS:2 * SLOTS]), 0, flat[2 * SLOTS:].ravel()
+    for name in TRAINED[2:]:
+        out[name] = rest[at:at + params[name].size].reshape(params[name].shape)
+        at += params[name].size
+    return out
+
+
+def _turns(texts: float) -> int:
+    """How often a learner with so many texts goes through them in each pass, to come to enough steps."""
+    return max(1, round(LEAST_STEPS * STEP_TEXTS / max(1, texts)))
+
+
+def train(texts: Sequence[bytes | None], labels: Sequence[int], epochs: int = PASSES, seed: int = 7) -> Network:
+    """Fit the network on a few texts labelled 0 or 1, here and now; :func:`fit` does so for tables of any size."""
+    labels, fold = np.asarray(labels, np.float32), np.empty(len(texts), np.int64)
     for label in (0, 1):
         own = np.flatnonzero(labels == label)
         fold[own] = np.arange(len(own)) % FOLDS
-    counts = np.zeros((2, FOLDS, 2, SLOTS + 1), np.int32)  # texts by input, fold, label and slot
-    for i, words in enumerate(np.split(whole.at, np.cumsum(whole.sizes)[:-1])):
-        words = np.unique(words)
-        for kind, slots in enumerate((whole.words[words], _of_words(whole.chars, words)[0])):
-            counts[kind, fold[i], int(labels[i]), np.append(np.unique(slots), SLOTS)] += 1
-    total = counts.sum(axis=1)
-    others = [np.stack([_evidence(total[kind] - counts[kind, k]) for kind in (0, 1)]) for k in range(FOLDS)]
-    p["evidence"] = np.stack([_evidence(total[kind]) for kind in (0, 1)])
-    live = {name: total[kind, :, :-1].sum(axis=0) >= LEAST_LEARNT for kind, name in enumerate(("words", "chars"))}
-    del counts
-
-    trained = ("words", "chars", "gates", "shift", "mix", "look", "out", "bias")
-    first, second, step = {k: np.zeros_like(p[k]) for k in trained}, {k: np.zeros_like(p[k]) for k in trained}, 0
-    per_epoch = max(60, len(labels) // 64)
-    for epoch in range(epochs):
-        tops = []  # the highest window of each text; at first, that with the strongest evidence
-        for k in range(FOLDS):
-            own = np.flatnonzero(fold[whole.text_of] == k)
-            if epoch:
-                scores = net.window_scores(whole, others[k], own)
-            else:
-                strong = np.maximum(others[k][0][whole.words] + np.maximum.reduceat(others[k][1][whole.chars[0]], whole.chars[1]), 0) ** 2
-                sums = np.concatenate(([0], np.cumsum(strong[whole.at])))
-                scores = (sums[whole.begin + whole.length] - sums[whole.begin])[own]
-            top = own[_highest(scores, whole.text_of[own])]
-            y = labels[whole.text_of[top]]
-            tops.append((top[y == 1], top[y == 0]))
-        for turn in range(per_epoch):
-            k = turn % FOLDS
-            ones, zeros = tops[k]
-            if not (len(ones) and len(zeros)):
-                continue
-            pick = np.concatenate((rng.choice(ones, PICKED[1]), rng.choice(zeros, PICKED[0])))
-            at, real = whole.windows(pick)
-            used, at = np.unique(at, return_inverse=True)
-            words, chars, memory = whole.words[used], _of_words(whole.chars, used), []
-            inputs = net.inputs(words, chars, others[k])
-            found, kept = net.forward(inputs @ p["gates"] + p["shift"][:, None], at, real, memory)
-            error = (_sigmoid(found) - labels[whole.text_of[pick]]) / len(pick)
-            step += 1
-            rate = 0.02 * min(1, step / 20) * (1 - 0.9 * step / (epochs * per_epoch))
-            for name, g in net.gradient(words, chars, inputs, error, at, real, kept, memory).items():
-                rows = slice(None)
-                if isinstance(g, tuple):
-                    slots, where = np.unique(g[0], return_inverse=True)
-                    g, rows = _summed(where, g[1], len(slots))[live[name][slots]], slots[live[name][slots]]
-                m = first[name][rows] = 0.9 * first[name][rows] + 0.1 * g
-                v = second[name][rows] = 0.99 * second[name][rows] + 0.01 * g * g
-                p[name][rows] -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-6)
-    p["bias"] += np.float32(np.log(labels.sum() / (len(labels) - labels.sum())) - np.log(PICKED[1] / PICKED[0]))
-    return net
-
-
-def labelled_sample(df: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
-                    most_texts: int, most_bytes: int = 64 << 20) -> tuple[list[bytes | None], list[int]]:
-    """Labelled texts to learn from, those whose ids hash lowest; unlabelled rows do not count.
-
-    At most ``most_texts``, and only while they add up to ``most_bytes`` at most:
-    the sample is held in memory. Longer texts are passed over, never cut.
+    batch, counts = Batch(texts), np.zeros((2, FOLDS, 2, SLOTS + 1), np.int64)
+    _count(counts, batch, labels, fold)
+    lesson = Lesson(counts)
+    net = lesson.start(seed)
+    if not lesson.enough:
+        return net
+    for n in range(epochs):
+        learner = Learner(net.params, lesson, n / epochs, seed + n)
+        learner.learn(batch, labels, fold, _turns(len(texts)))
+        net = learner.net
+    return lesson.finish(net)
+
+
+def fit(df: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, seed: int = 7) -> Network:
+    """Fit the network on all texts labelled 0 or 1; rows without such a label do not count.
+
+    The texts are dealt out among learners. In each pass, every learner goes
+    through all of its texts from the same network, and the next network is the
+    mean of theirs. Only counts and parameters, whose number is fixed, come to
+    the driver.
     """
-    known = (labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).alias("_label"))
-             .orderBy(F.xxhash64("_id"), "_id").limit(most_texts))
-    texts = df.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{text_col}`").cast("binary").alias("_text"))
-    labelled = texts.join(F.broadcast(known), "_id")
-    taken, room = [], most_bytes
-    for r in labelled.groupBy("_id").agg(F.sum(F.coalesce(F.octet_length("_text"), F.lit(0))).alias("n")).orderBy(F.xxhash64("_id"), "_id").collect():
-        if r["n"] <= room:
-            taken.append((r["_id"],))
-            room -= r["n"]
-    chosen = df.sparkSession.createDataFrame(taken, texts.select("_id").schema)
-    rows = labelled.join(F.broadcast(chosen), "_id").orderBy("_id", "_text").collect()
-    return [None if r["_text"] is None else bytes(r["_text"]) for r in rows], [int(r["_label"]) for r in rows]
+    spark = df.sparkSession
+    ship_package(spark)
+    known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label"))
+    texts = df.select(F.col(f"`{id_col}`").alias("_id"), F.col(f"`{text_col}`").cast("binary").alias("text"))
+    n_known = known.count()
+    known = F.broadcast(known) if n_known <= MOST_BROADCAST else known  # spares unlabelled texts the shuffle
+    full = max(1, -(-n_known // LEARNER_TEXTS))
+    learners = min(full, math.ceil(4 * math.sqrt(full)))  # more texts also mean more for each
+    mark = F.xxhash64("_id", "text")
+    dealt = (texts.join(known, "_id").select(mark.alias("mark"), F.pmod(F.xxhash64("_id"), F.lit(FOLDS)).cast("int").alias("fold"), "label", "text")
+             .repartition(learners, "mark").sortWithinPartitions("mark", "label").checkpoint()
+             .coalesce(learners))  # the session may deal finer, and learners with few texts take too few steps
+
+    def parts(batches: Iterator[pa.RecordBatch], most_bytes: int = 4 << 20) -> Iterator[tuple[Batch, np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for part in slices(batch, most_bytes):
+                yield (Batch(part.column("text").to_pylist()), part.column("label").to_numpy().astype(np.float32),
+                       part.column("fold").to_numpy().astype(np.int64))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, FOLDS, 2, SLOTS + 1), np.int64)
+        for batch, y, fold in parts(batches, 1 << 20):  # all character sequences of a part are in memory at once
+            _count(counts, batch, y, fold)
+        zeros, ones = counts[:, :, 0].ravel(), counts[:, :, 1].ravel()
+        place = np.flatnonzero(zeros + ones)
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (place, zeros[place], ones[place])], names=["place", "zeros", "ones"])
+
+    found = dealt.mapInArrow(count, "place long, zeros long, ones long").groupBy("place").agg(
+        F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")).toArrow()
+    counts = np.zeros((2, 2 * FOLDS * (SLOTS + 1)), np.int64)
+    for label, name in enumerate(("zeros", "ones")):
+        counts[label, found["place"].to_numpy()] = found[name].to_numpy()
+    lesson = Lesson(counts.reshape(2, 2, FOLDS, SLOTS + 1).transpose(1, 2, 0, 3))
+    net = lesson.start(seed)
+    if not lesson.enough:
+        return net
+    taught, turns = spark.sparkContext.broadcast(lesson), _turns(lesson.texts / learners)
+    values = [f"d{i}" for i in range(WIDTH)]
+    for n in range(PASSES):
+        begun = spark.sparkContext.broadcast(net.params)
+
+        def learn(batches: Iterator[pa.RecordBatch], begun=begun, n=n) -> Iterator[pa.RecordBatch]:
+            learner = Learner(begun.value, taught.value, n / PASSES, seed + n)
+            for batch, y, fold in parts(batches):
+                learner.learn(batch, y, fold, turns)
+            place, weight, change = learner.changes(begun.value)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (place, weight, *change.T)], names=["place", "weight", *values])
+
+        moved = dealt.mapInArrow(learn, ", ".join(f"{c} long" for c in ("place", "weight", *values))).groupBy("place").agg(
+            *[F.sum(c).alias(c) for c in ("weight", *values)]).toArrow()
+        net = Network(_moved(net.params, moved["place"].to_numpy(), moved["weight"].to_numpy(),
+                             np.stack([moved[c].to_numpy() for c in values], axis=1)))
+    return lesson.finish(net)
 
 
 def score_texts(df: DataFrame, network: Network, text_col: str = "text", keep: Sequence[str] = ("doc_id",),

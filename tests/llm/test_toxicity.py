@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pytest
 
@@ -62,5 +64,34 @@ def test_odd_texts(documents):
 
 def test_without_labels_every_score_is_zero(spark, documents):
     none = spark.createDataFrame([(0, None)], "doc_id long, toxic int")
-    net = toxicity.train(*toxicity.labelled_sample(documents(["a"]), none, "doc_id", "text", "toxic", 10))
+    net = toxicity.fit(documents(["a"]), none, "doc_id", "text", "toxic")
     assert [r["score"] for r in toxicity.score_texts(documents(["a", "b c"]), net).collect()] == pytest.approx([0, 0])
+
+
+def test_learns_from_every_labelled_text(spark, tmp_path):
+    """Each made-up word stands in three texts only; losing one of them would lose the word."""
+    ids = [i for i in range(9000) if zlib.crc32(str(i).encode()) % 4 != 2][:6000]
+    rows = [(i, f"word{n // 3}x here", int(n % 6 < 3)) for n, i in enumerate(ids)]
+    spark.createDataFrame(rows, "doc_id long, text string, toxic int").createOrReplaceTempView("made_up")
+    spark.sql("SELECT doc_id, text FROM made_up").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.sql("SELECT doc_id, toxic FROM made_up").write.parquet(f"{tmp_path}/labels.parquet")
+    net = jobs.toxicity_network(spark, str(tmp_path))
+    batch = toxicity.Batch([f"word{n}x".encode() for n in range(2000)])
+    evidence = net.params["evidence"][0][batch.words]
+    alone = np.bincount(batch.words, minlength=toxicity.SLOTS)[batch.words] == 1
+    toxic = np.arange(2000) % 2 == 0
+    assert (evidence[toxic & alone] > 0).all() and (evidence[~toxic & alone] < 0).all()
+
+
+def test_learners_together_agree_with_counts_of_one(spark, monkeypatch, documents):
+    """Dealt out among many learners, the same texts give the same evidence and still tell the labels apart."""
+    texts = ["you are vile scum number %d" % i for i in range(300)] + ["we walk to the lake on day %d" % i for i in range(300)] + [None, ""]
+    df = documents(texts)
+    labels = spark.createDataFrame([(i, int(i < 300)) for i in range(len(texts))], "doc_id long, toxic int")
+    one = toxicity.fit(df, labels, "doc_id", "text", "toxic")
+    monkeypatch.setattr(toxicity, "LEARNER_TEXTS", 100)
+    many = toxicity.fit(df, labels, "doc_id", "text", "toxic")
+    assert (one.params["evidence"] == many.params["evidence"]).all()
+    for net in (one, many):
+        scores = net.score([t and t.encode() for t in texts])
+        assert scores[:300].min() > 0.5 > scores[300:600].max() and (scores[600:] == 0).all()
